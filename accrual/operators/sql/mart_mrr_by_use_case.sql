@@ -1,0 +1,34 @@
+-- MRR per month, use case and country, written as a month-calendar range join
+-- with integer arithmetic: a slice in units of 1e-11 dollars is the share
+-- c * d / n of the amount c in cents, rounded half away from zero; the group
+-- total is rounded half away from zero to cents.
+with spine as (
+    select unnest(generate_series(date_trunc('month', min(billing_start_date)),
+                                  date_trunc('month', max(billing_end_date)),
+                                  interval 1 month))::date as month
+    from invoices
+),
+enriched as (
+    select i.amount_usd, i.billing_start_date as s, i.billing_end_date as e,
+           c.country, sc.use_case
+    from invoices i
+    left join subscriptions sub on sub.subscription_id = i.subscription_id
+    left join schools sc on sc.school_id = sub.school_id
+    left join customers c on c.customer_id = i.customer_id
+),
+slices as (
+    select m.month, x.use_case, x.country,
+           sign(x.amount_usd) * ((2 * (abs(x.amount_usd) * 100)::hugeint
+               * (least(x.e, last_day(m.month)) - greatest(x.s, m.month) + 1)::hugeint
+               * 1000000000::hugeint + (x.e - x.s + 1)::hugeint)
+               // (2 * (x.e - x.s + 1)::hugeint)) as units
+    from spine m
+    join enriched x
+      on x.s <= last_day(m.month) and x.e >= m.month and x.e >= x.s
+)
+select month, use_case, country,
+       (sign(sum(units)) * ((abs(sum(units)) + 500000000::hugeint) // 1000000000::hugeint)
+        / 100)::decimal(38,2) as mrr_usd
+from slices
+group by month, use_case, country
+order by month, use_case nulls last, country nulls last
