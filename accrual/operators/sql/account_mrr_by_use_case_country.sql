@@ -1,0 +1,23 @@
+-- MRR per month, use case, country and account.
+with spine as (
+    select unnest(generate_series(date_trunc('month', min(billing_start_date)),
+                                  date_trunc('month', max(billing_end_date)),
+                                  interval 1 month))::date as month
+    from invoices
+),
+enriched as (
+    select i.invoice_id, i.customer_id, i.subscription_id, i.amount_usd,
+           i.billing_start_date, i.billing_end_date,
+           (i.billing_end_date - i.billing_start_date + 1)::integer as billing_days,
+           c.country, sc.use_case
+    from invoices i
+    left join subscriptions sub on sub.subscription_id = i.subscription_id
+    left join schools sc on sc.school_id = sub.school_id
+    left join customers c on c.customer_id = i.customer_id
+),
+s as (select m.month, x.use_case, x.country, x.customer_id, sign(x.amount_usd) * ((2 * (abs(x.amount_usd) * 100)::hugeint
+               * (least(x.billing_end_date, last_day(m.month)) - greatest(x.billing_start_date, m.month) + 1)::hugeint
+               * 1000000000::hugeint + (x.billing_end_date - x.billing_start_date + 1)::hugeint)
+               // (2 * (x.billing_end_date - x.billing_start_date + 1)::hugeint)) as units from spine m join enriched x on x.billing_start_date <= last_day(m.month) and x.billing_end_date >= m.month
+      and x.billing_end_date >= x.billing_start_date)
+select month, use_case, country, customer_id, (sign(sum(units)) * ((abs(sum(units)) + 500000000::hugeint) // 1000000000::hugeint) / 100)::decimal(38,2) as mrr_usd from s group by all

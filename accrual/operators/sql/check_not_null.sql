@@ -1,0 +1,62 @@
+-- NULL counts of the 22 declared not-null columns.
+with spine as (
+    select unnest(generate_series(date_trunc('month', min(billing_start_date)),
+                                  date_trunc('month', max(billing_end_date)),
+                                  interval 1 month))::date as month
+    from invoices
+),
+enriched as (
+    select i.invoice_id, i.customer_id, i.subscription_id, i.amount_usd,
+           i.billing_start_date, i.billing_end_date,
+           (i.billing_end_date - i.billing_start_date + 1)::integer as billing_days,
+           c.country, sc.use_case
+    from invoices i
+    left join subscriptions sub on sub.subscription_id = i.subscription_id
+    left join schools sc on sc.school_id = sub.school_id
+    left join customers c on c.customer_id = i.customer_id
+),
+mart_slices as (
+    select m.month, x.use_case, x.country, sign(x.amount_usd) * ((2 * (abs(x.amount_usd) * 100)::hugeint
+               * (least(x.billing_end_date, last_day(m.month)) - greatest(x.billing_start_date, m.month) + 1)::hugeint
+               * 1000000000::hugeint + (x.billing_end_date - x.billing_start_date + 1)::hugeint)
+               // (2 * (x.billing_end_date - x.billing_start_date + 1)::hugeint)) as units
+    from spine m join enriched x on x.billing_start_date <= last_day(m.month) and x.billing_end_date >= m.month
+      and x.billing_end_date >= x.billing_start_date
+),
+mart as (
+    select month, use_case, country, (sign(sum(units)) * ((abs(sum(units)) + 500000000::hugeint) // 1000000000::hugeint) / 100)::decimal(38,2) as mrr_usd
+    from mart_slices group by month, use_case, country
+)
+select 'stg_invoices' as model, 'invoice_id' as column_name, count(*) filter (where invoice_id is null) as null_rows from invoices
+union all
+select 'stg_invoices' as model, 'amount_usd' as column_name, count(*) filter (where amount_usd is null) as null_rows from invoices
+union all
+select 'stg_invoices' as model, 'billing_start_date' as column_name, count(*) filter (where billing_start_date is null) as null_rows from invoices
+union all
+select 'stg_invoices' as model, 'billing_end_date' as column_name, count(*) filter (where billing_end_date is null) as null_rows from invoices
+union all
+select 'stg_invoices' as model, 'customer_id' as column_name, count(*) filter (where customer_id is null) as null_rows from invoices
+union all
+select 'stg_invoices' as model, 'subscription_id' as column_name, count(*) filter (where subscription_id is null) as null_rows from invoices
+union all
+select 'stg_invoices' as model, 'product_id' as column_name, count(*) filter (where product_id is null) as null_rows from invoices
+union all
+select 'stg_customers' as model, 'customer_id' as column_name, count(*) filter (where customer_id is null) as null_rows from customers
+union all
+select 'stg_customers' as model, 'country' as column_name, count(*) filter (where country is null) as null_rows from customers
+union all
+select 'stg_products' as model, 'product_id' as column_name, count(*) filter (where product_id is null) as null_rows from products
+union all
+select 'stg_subscriptions' as model, 'subscription_id' as column_name, count(*) filter (where subscription_id is null) as null_rows from subscriptions
+union all
+select 'stg_subscriptions' as model, 'school_id' as column_name, count(*) filter (where school_id is null) as null_rows from subscriptions
+union all
+select 'stg_schools' as model, 'school_id' as column_name, count(*) filter (where school_id is null) as null_rows from schools
+union all
+select 'mart_mrr_by_use_case', 'month', count(*) filter (where month is null) from mart
+union all
+select 'mart_mrr_by_use_case', 'use_case', count(*) filter (where use_case is null) from mart
+union all
+select 'mart_mrr_by_use_case', 'country', count(*) filter (where country is null) from mart
+union all
+select 'mart_mrr_by_use_case', 'mrr_usd', count(*) filter (where mrr_usd is null) from mart

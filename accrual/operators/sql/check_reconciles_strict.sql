@@ -1,0 +1,49 @@
+-- All groups, NULL-safe full match, missing totals as zero, off by 0.10 or more.
+with spine as (
+    select unnest(generate_series(date_trunc('month', min(billing_start_date)),
+                                  date_trunc('month', max(billing_end_date)),
+                                  interval 1 month))::date as month
+    from invoices
+),
+enriched as (
+    select i.invoice_id, i.customer_id, i.subscription_id, i.amount_usd,
+           i.billing_start_date, i.billing_end_date,
+           (i.billing_end_date - i.billing_start_date + 1)::integer as billing_days,
+           c.country, sc.use_case
+    from invoices i
+    left join subscriptions sub on sub.subscription_id = i.subscription_id
+    left join schools sc on sc.school_id = sub.school_id
+    left join customers c on c.customer_id = i.customer_id
+),
+mart_slices as (
+    select m.month, x.use_case, x.country, sign(x.amount_usd) * ((2 * (abs(x.amount_usd) * 100)::hugeint
+               * (least(x.billing_end_date, last_day(m.month)) - greatest(x.billing_start_date, m.month) + 1)::hugeint
+               * 1000000000::hugeint + (x.billing_end_date - x.billing_start_date + 1)::hugeint)
+               // (2 * (x.billing_end_date - x.billing_start_date + 1)::hugeint)) as units
+    from spine m join enriched x on x.billing_start_date <= last_day(m.month) and x.billing_end_date >= m.month
+      and x.billing_end_date >= x.billing_start_date
+),
+mart as (
+    select month, use_case, country, (sign(sum(units)) * ((abs(sum(units)) + 500000000::hugeint) // 1000000000::hugeint) / 100)::decimal(38,2) as mrr_usd
+    from mart_slices group by month, use_case, country
+),
+raw as (
+    select use_case, country, sum(amount_usd)::decimal(38,2) as raw_amount
+    from enriched group by use_case, country
+),
+amortized as (
+    select use_case, country, sum(mrr_usd)::decimal(38,2) as amortized_amount
+    from mart group by use_case, country
+),
+j as (
+    select coalesce(a.use_case, r.use_case) as use_case,
+           case when a.present then a.country else r.country end as country,
+           coalesce(a.amortized_amount, 0)::decimal(38,2) as amortized_amount,
+           coalesce(r.raw_amount, 0)::decimal(38,2) as raw_amount
+    from (select *, true as present from amortized) a
+    full outer join raw r
+      on r.use_case is not distinct from a.use_case and r.country is not distinct from a.country
+)
+select use_case, country, amortized_amount, raw_amount,
+       abs(amortized_amount - raw_amount)::decimal(38,2) as diff
+from j where abs(amortized_amount - raw_amount) >= 0.10

@@ -1,0 +1,8 @@
+-- Every month from the earliest start month to the latest end month.
+with spine as (
+    select unnest(generate_series(date_trunc('month', min(billing_start_date)),
+                                  date_trunc('month', max(billing_end_date)),
+                                  interval 1 month))::date as month
+    from invoices
+)
+select month from spine where month is not null
