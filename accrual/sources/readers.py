@@ -14,15 +14,38 @@ from pyspark.sql import types as T
 from accrual.sources.schemas import SOURCES
 
 
+#: Sources that grow with the business and carry the row-level work.
+FACT_TABLES = {"invoices"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session has cores.
+
+    A small export written as one or two Parquet row groups is read by one or
+    two tasks, and everything up to the first shuffle (the month explode and
+    the partial aggregates) would run on those few cores. At warehouse scale a
+    fact table has far more splits than cores and this returns ``df``
+    unchanged, so no shuffle is added there. Column pruning and filter pushdown
+    still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_source(spark: SparkSession, location: str, name: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """Full scan of one raw source stored as ``{location}/{name}.parquet``.
 
     The declared schema is applied on read; Catalyst prunes the columns and
-    pushes filters of later steps into the Parquet scan.
+    pushes filters of later steps into the Parquet scan. Fact tables are
+    spread over the session's cores when the files split too coarsely
+    (:func:`spread_scan`).
     """
     schema = schema or SOURCES[name]
-    return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}.parquet")
+    return spread_scan(df) if name in FACT_TABLES else df
 
 
 def load_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
