@@ -176,8 +176,8 @@ def subscription_anomalies(subscriptions: DataFrame, invoices: DataFrame,
                            early_start: bool = False) -> DataFrame:
     """Subscriptions whose invoices' date envelope leaves the subscription's dates.
 
-    By default the filter keeps a *later* first invoice start (as the original
-    worksheet's filter reads) or a later last end; ``early_start=True`` tests an
+    By default the filter keeps a *later* first invoice start (the report's
+    long-standing filter) or a later last end; ``early_start=True`` tests an
     earlier start, as the flag intends. Subscriptions without invoices never
     appear. Ordered by ``subscription_id``.
     """

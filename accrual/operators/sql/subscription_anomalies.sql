@@ -1,4 +1,4 @@
--- Subscriptions whose invoices start later or end later than the subscription (as the worksheet filters).
+-- Subscriptions whose invoices start later or end later than the subscription (the later-start filter).
 with env as (
     select s.subscription_id, s.start_date, s.billed_until_date,
            min(i.billing_start_date) as first_invoice_start,

@@ -54,8 +54,9 @@ STATE_SCHEMA = ("loaded_at_us long, invoice_date date, billing_start_date date,
 
 def invoice_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The invoice feed in ``folder`` (files matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(INVOICES).option("pathGlobFilter", pattern)
+    """The invoice feed in ``folder`` (files matching ``pattern``, subfolders included)."""
+    reader = (spark.readStream.schema(INVOICES).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
