@@ -194,59 +194,80 @@ def check_mart_grain_unique(mart: DataFrame) -> DataFrame:
             .where(F.col("n_records") > 1))
 
 
-def _result(test_name: str, model: str, column: str | None, failures: DataFrame) -> DataFrame:
-    """Turn a one-row ``failures`` frame into one result row."""
-    return failures.select(
-        F.lit(test_name).alias("test_name"), F.lit(model).alias("model"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.col("failures").cast("long").alias("failures"),
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+def _definitions(spark, rows: list[tuple[str, str, str | None]]) -> DataFrame:
+    schema = "test_name string, model string, column_name string"
+    return spark.createDataFrame(rows, schema)
 
 
-def _count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+def _counted(test_name: F.Column, failures: DataFrame) -> DataFrame:
+    """Name a frame of violations and count its rows."""
+    return failures.agg(F.count(F.lit(1)).alias("failures")).select(
+        test_name.alias("test_name"), "failures")
+
+
+def staging_test_names() -> list[tuple[str, str, str | None]]:
+    names = [(f"unique__{m}__{c}", m, c) for m, c in UNIQUE_KEYS]
+    names += [(f"not_null__{m}__{c}", m, c) for m, c in NOT_NULL_STAGED]
+    names += [(f"relationships__{m}__{c}", m, c) for m, c, _, _ in RELATIONSHIPS]
+    names += [(f"accepted_values__{m}__{c}", m, c) for m, c, _ in ACCEPTED_VALUES]
+    names.append(("assert_invoice_date_within_billing_period", "stg_invoices", None))
+    return names
+
+
+def _evaluate(definitions: DataFrame, results: list[DataFrame]) -> DataFrame:
+    """Attach failure counts to test definitions; a test without violations has 0.
+
+    Each kind of check is computed once for all its columns (one aggregate per
+    table, one grouped count per key check) and the per-test counts are joined
+    to the small definitions table.
+    """
+    counts = _union(results).groupBy("test_name").agg(F.sum("failures").alias("failures"))
+    return (definitions.join(F.broadcast(counts), "test_name", "left")
+            .select("test_name", "model", "column_name",
+                    F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+            .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+
+
+def _name(kind: str) -> F.Column:
+    return F.concat(F.lit(f"{kind}__"), F.col("model"), F.lit("__"), F.col("column_name"))
 
 
 def staging_tests(staged: dict[str, DataFrame]) -> DataFrame:
     """The 27 tests that read only staged models, one result row each."""
-    results = []
-    unique = check_unique_keys(staged).groupBy("model", "column_name").agg(
-        F.count(F.lit(1)).alias("failures"))
-    for model, column in UNIQUE_KEYS:
-        f = unique.where((F.col("model") == model) & (F.col("column_name") == column))
-        results.append(_result(f"unique__{model}__{column}", model, column,
-                               f.agg(F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"))))
-    nulls = check_not_null(staged, None)
-    for model, column in NOT_NULL_STAGED:
-        f = nulls.where((F.col("model") == model) & (F.col("column_name") == column))
-        results.append(_result(f"not_null__{model}__{column}", model, column,
-                               f.select(F.col("null_rows").alias("failures"))))
+    spark = staged["stg_invoices"].sparkSession
+    unique = (check_unique_keys(staged).groupBy("model", "column_name")
+              .agg(F.count(F.lit(1)).alias("failures"))
+              .select(_name("unique").alias("test_name"), "failures"))
+    nulls = check_not_null(staged, None).select(
+        _name("not_null").alias("test_name"), F.col("null_rows").alias("failures"))
+    rels = []
     for child, column, parent, pcol in RELATIONSHIPS:
-        f = _count_rows(check_relationship(staged[child], column, staged[parent], pcol, child))
-        results.append(_result(f"relationships__{child}__{column}", child, column, f))
-    accepted = check_accepted_values(staged)
-    for model, column, _ in ACCEPTED_VALUES:
-        f = accepted.where((F.col("model") == model) & (F.col("column_name") == column))
-        results.append(_result(f"accepted_values__{model}__{column}", model, column, _count_rows(f)))
-    results.append(_result("assert_invoice_date_within_billing_period", "stg_invoices", None,
-                           _count_rows(out_of_period(staged["stg_invoices"]))))
-    return _union(results)
+        keys = (staged[child].where(F.col(column).isNotNull()).groupBy(column)
+                .agg(F.count(F.lit(1)).alias("_n")))
+        parents = staged[parent].select(F.col(pcol).alias(column)).where(F.col(column).isNotNull())
+        rels.append(keys.join(parents, column, "left_anti").agg(F.sum("_n").alias("failures"))
+                    .select(F.lit(f"relationships__{child}__{column}").alias("test_name"),
+                            F.coalesce("failures", F.lit(0)).alias("failures")))
+    accepted = (check_accepted_values(staged).groupBy("model", "column_name")
+                .agg(F.count(F.lit(1)).alias("failures"))
+                .select(_name("accepted_values").alias("test_name"), "failures"))
+    in_period = _counted(F.lit("assert_invoice_date_within_billing_period"),
+                         out_of_period(staged["stg_invoices"]))
+    results = [unique, nulls, *rels, accepted, in_period]
+    results = [r.select("test_name", F.col("failures").cast("long").alias("failures"))
+               for r in results]
+    return _evaluate(_definitions(spark, staging_test_names()), results)
 
 
 def mart_tests(mart: DataFrame, raw: DataFrame) -> DataFrame:
     """The 5 tests that read the mart: four not-null checks and reconciliation."""
     from accrual.operators.marts import amortized_totals
 
-    results = []
-    nulls = null_counts(mart, "mart_mrr_by_use_case", [c for _, c in NOT_NULL_MART])
-    for model, column in NOT_NULL_MART:
-        f = nulls.where(F.col("column_name") == column)
-        results.append(_result(f"not_null__{model}__{column}", model, column,
-                               f.select(F.col("null_rows").alias("failures"))))
-    rec = check_amortization_reconciles(amortized_totals(mart), raw)
-    results.append(_result("assert_amortization_reconciles", "mart_mrr_by_use_case", None,
-                           _count_rows(rec)))
-    return _union(results)
+    nulls = null_counts(mart, "mart_mrr_by_use_case", [c for _, c in NOT_NULL_MART]).select(
+        _name("not_null").alias("test_name"), F.col("null_rows").cast("long").alias("failures"))
+    rec = _counted(F.lit("assert_amortization_reconciles"),
+                   check_amortization_reconciles(amortized_totals(mart), raw))
+    return _evaluate(_definitions(mart.sparkSession, mart_test_names()), [nulls, rec])
 
 
 def data_tests(staged: dict[str, DataFrame], mart: DataFrame, raw: DataFrame) -> DataFrame:
