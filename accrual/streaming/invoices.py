@@ -11,10 +11,11 @@ restarted at any point:
 * :func:`maintain_monthly_mrr` and :func:`maintain_daily_billings` keep stored
   totals current while corrected versions replace earlier ones.
 
-Latest-version tracking keeps one small state row per ``invoice_id`` in the
-state store (RocksDB with :func:`accrual.session.build_session`) and emits
-signed changes: when a newer version arrives, the old version is retracted
-(sign -1) and the new one added (+1). Totals are linear in the rows, so a batch
+Latest-version tracking is a streaming aggregate that keeps, per
+``invoice_id``, the small set of versions seen so far in the state store
+(RocksDB with :func:`accrual.session.build_session`), all in the JVM. Each
+batch turns the updated sets into signed changes: when a newer version
+arrives, the old version is retracted (sign -1) and the new one added (+1). Totals are linear in the rows, so a batch
 updates a stored table by adding its signed contributions; exact decimal sums
 make the update exact. Each update is committed with its batch id, and a
 replayed batch whose id is already committed is skipped, so restarts neither
@@ -23,33 +24,18 @@ lose nor double-count a batch.
 
 from __future__ import annotations
 
-import sys
-from decimal import Decimal
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from accrual.functions.dates import months_between_inclusive, overlap_days, period_days, usable_period
 from accrual.functions.money import prorate, round_cents
 from accrual.sources.schemas import INVOICES
 from accrual.sources.tables import latest_commit, read_table, table_exists, write_table
 
-# The per-key state function runs in Python workers; ship this module's code
-# with it so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LATE_AFTER_DAYS = 30
 KEY = ["invoice_id", "loaded_at"]
 
-CHANGE_SCHEMA = ("invoice_id string, sign int, invoice_date date, billing_start_date date, "
-                 "billing_end_date date, amount_usd decimal(18,2)")
-STATE_SCHEMA = ("loaded_at_us long, invoice_date date, billing_start_date date, "
-                "billing_end_date date, amount_usd string")
 
 
 def invoice_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -109,48 +95,45 @@ def late_row_alerts(stream: DataFrame, alerts: str, checkpoint: str,
     return _start(writer, trigger_once)
 
 
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per invoice_id: emit -old/+new when a later version than the stored one arrives."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        stamps = pdf["loaded_at"].astype("datetime64[us]").astype("int64")
-        i = int(stamps.values.argmax())
-        if best is None or stamps.iloc[i] > best[0]:
-            row = pdf.iloc[i]
-            best = (int(stamps.iloc[i]), row["invoice_date"], row["billing_start_date"],
-                    row["billing_end_date"], row["amount_usd"])
-    if best is None:
-        return
-    previous = state.get if state.exists else None
-    if previous is not None and best[0] <= previous[0]:
-        return
-    rows = []
-    if previous is not None:
-        amount = None if previous[4] is None else Decimal(previous[4])
-        rows.append((key[0], -1, previous[1], previous[2], previous[3], amount))
-    rows.append((key[0], 1, best[1], best[2], best[3], best[4]))
-    state.update((best[0], _plain(best[1]), _plain(best[2]), _plain(best[3]),
-                  None if _missing(best[4]) else str(best[4])))
-    yield pd.DataFrame(rows, columns=["invoice_id", "sign", "invoice_date", "billing_start_date",
-                                      "billing_end_date", "amount_usd"])
-
-
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and value != value) or value is pd.NaT
+def version_sets(stream: DataFrame) -> DataFrame:
+    """Per ``invoice_id``, the set of versions seen so far, each with its arrival batch.
 
+    A streaming aggregate in update mode: the state store keeps one small set per
+    invoice_id (a handful of versions at most), and each micro-batch emits the
+    sets of the invoice_ids it touched. ``current_timestamp()`` is the batch's
+    own timestamp, recorded in the offset log, so a replayed batch sees the same
+    value and produces the same sets.
+    """
+    version = F.struct("loaded_at", "arrived", "invoice_date", "billing_start_date",
+                       "billing_end_date", "amount_usd")
+    return (stream.select(*INVOICES.fieldNames())
+            .withColumn("arrived", F.current_timestamp())
+            .groupBy("invoice_id").agg(F.collect_set(version).alias("versions")))
 
-def _plain(value):
-    return None if _missing(value) else value
 
+def changes_of(version_sets_batch: DataFrame) -> DataFrame:
+    """Signed changes of the current version from one batch of updated version sets.
 
-def version_changes(stream: DataFrame) -> DataFrame:
-    """Signed changes of the current version per ``invoice_id`` (see module notes)."""
-    rows = stream.select(*INVOICES.fieldNames())
-    return rows.groupBy("invoice_id").applyInPandasWithState(
-        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    Versions are ordered by ``loaded_at`` first. The current version before the
+    batch is the latest among versions that arrived earlier; after the batch, the
+    latest of all. When they differ, the earlier one is retracted (sign -1) and
+    the new one added (+1); a re-sent copy or an older version changes nothing.
+    """
+    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    before = F.array_max(F.filter("versions", lambda v: v["arrived"] < now))
+    after = F.array_max("versions")
+    changed = before.isNull() | (before["loaded_at"] < after["loaded_at"])
+
+    def signed(sign: int, v: F.Column) -> F.Column:
+        return F.struct(F.lit(sign).alias("sign"), v["invoice_date"].alias("invoice_date"),
+                        v["billing_start_date"].alias("billing_start_date"),
+                        v["billing_end_date"].alias("billing_end_date"),
+                        v["amount_usd"].alias("amount_usd"))
+    pair = F.when(before.isNull(), F.array(signed(1, after))).otherwise(
+        F.array(signed(-1, before), signed(1, after)))
+    return (version_sets_batch.where(changed)
+            .select("invoice_id", F.explode(pair).alias("c"))
+            .select("invoice_id", "c.*"))
 
 
 def _already_applied(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
@@ -171,7 +154,10 @@ def _apply_monthly(changes: DataFrame, batch_id: int, root: str) -> None:
                   "billing_start_date", "billing_end_date")))
               .withColumn("mrr", prorate("amount_usd", overlap_days(
                   "billing_start_date", "billing_end_date", "month"),
-                  period_days("billing_start_date", "billing_end_date")) * F.col("sign")))
+                  period_days("billing_start_date", "billing_end_date")))
+              # negate rather than multiply by the sign: a product would widen the
+              # decimal type past 38 digits and cut the slice's scale
+              .withColumn("mrr", F.when(F.col("sign") < 0, -F.col("mrr")).otherwise(F.col("mrr"))))
     delta = sliced.groupBy("month").agg(F.sum("mrr").alias("d_exact"),
                                         F.sum("sign").alias("d_slices"))
     if table_exists(spark, root, MONTHLY_TABLE):
@@ -196,7 +182,7 @@ def _apply_daily(changes: DataFrame, batch_id: int, root: str) -> None:
     s = F.col("sign")
     delta = (changes.where(F.col("invoice_date").isNotNull()).groupBy("invoice_date").agg(
         F.sum(s).alias("d_docs"),
-        F.sum(F.coalesce(F.col("amount_usd"), F.lit(0)) * s).alias("d_billed"),
+        F.sum(F.when(s < 0, -F.col("amount_usd")).otherwise(F.col("amount_usd"))).alias("d_billed"),
         F.sum(F.when(F.col("amount_usd") < 0, s).otherwise(0)).alias("d_credits")))
     if table_exists(spark, root, DAILY_TABLE):
         old = read_table(spark, root, DAILY_TABLE)
@@ -219,18 +205,18 @@ def _apply_daily(changes: DataFrame, batch_id: int, root: str) -> None:
 def maintain_monthly_mrr(stream: DataFrame, root: str, checkpoint: str,
                          trigger_once: bool = True) -> StreamingQuery:
     """Keep exact monthly MRR of current versions in table ``stream_mrr_by_month_exact``."""
-    writer = (version_changes(stream).writeStream.outputMode("append")
+    writer = (version_sets(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: _apply_monthly(df, batch_id, root)))
+              .foreachBatch(lambda df, batch_id: _apply_monthly(changes_of(df), batch_id, root)))
     return _start(writer, trigger_once)
 
 
 def maintain_daily_billings(stream: DataFrame, root: str, checkpoint: str,
                             trigger_once: bool = True) -> StreamingQuery:
     """Keep per-issue-day totals of current versions in ``stream_daily_billings_exact``."""
-    writer = (version_changes(stream).writeStream.outputMode("append")
+    writer = (version_sets(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: _apply_daily(df, batch_id, root)))
+              .foreachBatch(lambda df, batch_id: _apply_daily(changes_of(df), batch_id, root)))
     return _start(writer, trigger_once)
 
 

@@ -41,8 +41,13 @@ def _run(spark, feed, start_job, batches, root):
     start_job().awaitTermination()
     _write_feed(spark, os.path.join(feed, "later"), [second])
     start_job().awaitTermination()
+    # re-sent copies and an older version of "a" arriving after its correction
+    stale = [rows[1], rows[4], invoice("a", "c1", "s1", "pm", "2024-01-01", "2024-01-01",
+                                       "2024-01-31", "55.00", T(2024, 1, 1, 8))]
+    _write_feed(spark, os.path.join(feed, "stale"), [stale])
     start_job().awaitTermination()
-    return rows
+    start_job().awaitTermination()
+    return rows + stale
 
 
 def test_monthly_mrr_stream_equals_batch_after_restart(spark, scratch):
