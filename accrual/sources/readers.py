@@ -62,6 +62,24 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
             .csv(path))
 
 
+def check_stored_types(spark: SparkSession, location: str, name: str,
+                       schema: T.StructType | None = None) -> None:
+    """Fail unless the stored file's column types are the declared ones.
+
+    Reads only the Parquet footer. Declaring a schema on read does not convert
+    values, and a column that a query never touches is never decoded, so a
+    loader checks the stored types up front: a text amount or a date stored as
+    a string fails the load instead of surfacing later, or never.
+    """
+    schema = schema or SOURCES[name]
+    stored = {f.name: f.dataType for f in
+              spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").schema.fields}
+    wrong = [f"{f.name}: stored {stored.get(f.name)}, declared {f.dataType.simpleString()}"
+             for f in schema.fields if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise TypeError(f"source {name!r} does not fit its declared schema: " + "; ".join(wrong))
+
+
 def publish_views(sources: dict[str, DataFrame]) -> None:
     """Publish each source under its own name for SQL, storing no rows."""
     for name, frame in sources.items():
@@ -71,10 +89,13 @@ def publish_views(sources: dict[str, DataFrame]) -> None:
 def seed_load(spark: SparkSession, location: str) -> DataFrame:
     """Load the five sources with declared schemas, publish them, count rows.
 
+    Every source's stored types are checked against its declared schema first.
     Returns one row per source: ``table_name`` and ``row_count`` (repeated rows
     included). The counts run as one Spark job over a union of per-source
     counts, each a partial aggregate over a column-free scan.
     """
+    for name in SOURCES:
+        check_stored_types(spark, location, name)
     sources = load_sources(spark, location)
     publish_views(sources)
     counts = [
