@@ -153,3 +153,21 @@ def test_daily_recognition_sums_to_monthly(spark):
     assert abs(jan - monthly[D("2023-01-01")]) <= Decimal("0.16")
     days_2023 = [r for r in daily if r.day.year == 2023]
     assert days_2023[0].day == D("2023-01-01")
+
+
+def test_both_enrichment_strategies_agree(spark):
+    from accrual.operators.enrich import attach_dimensions
+
+    rnd = random.Random(13)
+    rows = [invoice(f"q{k}", rnd.choice(["c1", "c2", "c3", "zz", None]),
+                    rnd.choice(["s1", "s2", "s3", "s4", "nope", None]), "pa", None,
+                    "2024-01-01", "2024-02-10", "12.34") for k in range(200)]
+    customers = GOLDEN["customers"] + [GOLDEN["customers"][1]]
+    f = frames(spark, invoices=rows, customers=customers)
+    for distinct in (False, True):
+        small = attach_dimensions(f["invoices"], f["subscriptions"], f["schools"], f["customers"],
+                                  distinct_customers=distinct)
+        large = attach_dimensions(f["invoices"], f["subscriptions"], f["schools"], f["customers"],
+                                  distinct_customers=distinct, broadcast_bytes=0)
+        assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+        assert small.count() == 200 + sum(1 for r in rows if r[1] == "c2") * (0 if distinct else 1)
