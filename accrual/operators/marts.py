@@ -100,14 +100,19 @@ def mrr_by_month(current: DataFrame) -> DataFrame:
 
 
 def mrr_by_country_month(current: DataFrame, customers: DataFrame) -> DataFrame:
-    """MRR per month and customer country; identical repeated customer rows count once."""
+    """MRR per month and customer country; identical repeated customer rows count once.
+
+    Slices are summed per (account, month) first, so the join to customers
+    meets one row per account and month instead of one per slice.
+    """
     cust = customers.dropDuplicates().select("customer_id", "country")
-    slices = (monthly_slices(current.select("customer_id", "billing_start_date",
-                                            "billing_end_date", "amount_usd"))
-              .where(F.col("mrr_usd").isNotNull()))
-    joined = slices.join(cust, "customer_id", "left")
+    per_account = (monthly_slices(current.select("customer_id", "billing_start_date",
+                                                 "billing_end_date", "amount_usd"))
+                   .where(F.col("mrr_usd").isNotNull())
+                   .groupBy("customer_id", "month").agg(F.sum("mrr_usd").alias("_exact")))
+    joined = per_account.join(cust, "customer_id", "left")
     return (joined.groupBy("month", "country")
-            .agg(round_cents(F.sum("mrr_usd")).alias("mrr_usd")))
+            .agg(round_cents(F.sum("_exact")).alias("mrr_usd")))
 
 
 def mrr_by_product_month(current: DataFrame, products: DataFrame) -> DataFrame:
