@@ -144,3 +144,19 @@ def customer_mrr_by_month(current: DataFrame) -> DataFrame:
     """Cent-rounded MRR per billing account and month, the base of retention work."""
     return customer_mrr_exact(current).select(
         "customer_id", "month", round_cents("mrr_exact").alias("mrr_usd"))
+
+
+def mrr_by_subscription_type_month(current: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """MRR per month and subscription type (standard, enterprise, ...) as stored.
+
+    Slices are summed per (subscription, month) before the join, so the
+    subscriptions table meets one row per subscription and month.
+    """
+    per_sub = (monthly_slices(current.select("subscription_id", "billing_start_date",
+                                             "billing_end_date", "amount_usd"))
+               .where(F.col("mrr_usd").isNotNull())
+               .groupBy("subscription_id", "month").agg(F.sum("mrr_usd").alias("_exact")))
+    types = subscriptions.select("subscription_id", "subscription_type")
+    return (per_sub.join(types, "subscription_id", "left")
+            .groupBy("month", "subscription_type")
+            .agg(round_cents(F.sum("_exact")).alias("mrr_usd")))

@@ -217,3 +217,25 @@ def check_invoice_date_in_period(invoices: DataFrame) -> DataFrame:
 
 def invoice_date_out_of_period_count(invoices: DataFrame) -> DataFrame:
     return out_of_period(invoices).agg(F.count(F.lit(1)).alias("count"))
+
+
+def billing_method_mismatch(current: DataFrame, subscriptions: DataFrame,
+                            customers: DataFrame) -> DataFrame:
+    """Subscription and paying-account pairs whose billing methods disagree.
+
+    For every (subscription, account) pair on current invoices, the
+    subscription's ``billing_method`` is compared with the account's
+    ``default_billing_method`` (identical repeated account rows once); pairs
+    where both are set and differ as stored are returned with their invoice
+    count and net amount. Invoices are reduced to pairs before any join.
+    """
+    pairs = (current.where(F.col("subscription_id").isNotNull() & F.col("customer_id").isNotNull())
+             .groupBy("subscription_id", "customer_id")
+             .agg(F.count(F.lit(1)).alias("invoices"),
+                  F.sum("amount_usd").cast("decimal(38,2)").alias("net_amount_usd")))
+    subs = subscriptions.select("subscription_id", "billing_method")
+    cust = customers.dropDuplicates().select("customer_id", "default_billing_method")
+    return (pairs.join(subs, "subscription_id").join(cust, "customer_id")
+            .where(F.col("billing_method") != F.col("default_billing_method"))
+            .select("subscription_id", "customer_id", "billing_method", "default_billing_method",
+                    "invoices", "net_amount_usd"))

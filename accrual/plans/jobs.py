@@ -470,3 +470,16 @@ def stream_daily_billings(spark, source_dir):
     return stream.daily_billings_table(spark, root)
 
 
+
+
+# ------------------------------------------------------------------ further reports
+
+def mrr_by_subscription_type_month(spark, source_dir):
+    s = _src(spark, source_dir)
+    return marts.mrr_by_subscription_type_month(current_versions(s["invoices"]), s["subscriptions"])
+
+
+def billing_method_mismatch(spark, source_dir):
+    s = _src(spark, source_dir)
+    return profiling.billing_method_mismatch(current_versions(s["invoices"]), s["subscriptions"],
+                                             s["customers"])
