@@ -94,6 +94,11 @@ def check_unique_keys(staged: dict[str, DataFrame]) -> DataFrame:
     return _union([check_unique(staged[m], c, m) for m, c in UNIQUE_KEYS])
 
 
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` where ``column`` is NULL (a not-null check's violations)."""
+    return df.where(F.col(column).isNull())
+
+
 def null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """``model, column_name, null_rows`` for each column, from one scan of ``df``."""
     sums = df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(c) for c in columns])

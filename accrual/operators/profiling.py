@@ -20,12 +20,20 @@ from accrual.functions.money import round_cents
 from accrual.operators.enrich import subscription_use_case
 
 
-def invoice_key_frequency(invoices: DataFrame) -> DataFrame:
-    """Rows per ``invoice_id`` (NULL a group), most frequent first."""
-    return (invoices.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("count"))
+def key_frequency(df: DataFrame, key: str) -> DataFrame:
+    """Rows per value of ``key`` (NULL a group), most frequent first.
+
+    A key column is a primary key exactly when every count is 1.
+    """
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.col("count").desc()))
 
 
+def invoice_key_frequency(invoices: DataFrame) -> DataFrame:
+    """Rows per ``invoice_id``, most frequent first."""
+    return key_frequency(invoices, "invoice_id")
+
+
 def join_integrity(invoices: DataFrame, subscriptions: DataFrame, schools: DataFrame,
                    customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row counting the rows of the four chained left joins and their matches.
