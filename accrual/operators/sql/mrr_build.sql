@@ -1,0 +1,113 @@
+-- The build's test results: staging tests, then mart tests or skipped when staging fails.
+with spine as (
+    select unnest(generate_series(date_trunc('month', min(billing_start_date)),
+                                  date_trunc('month', max(billing_end_date)),
+                                  interval 1 month))::date as month
+    from invoices
+),
+enriched as (
+    select i.invoice_id, i.customer_id, i.subscription_id, i.amount_usd,
+           i.billing_start_date, i.billing_end_date,
+           (i.billing_end_date - i.billing_start_date + 1)::integer as billing_days,
+           c.country, sc.use_case
+    from invoices i
+    left join subscriptions sub on sub.subscription_id = i.subscription_id
+    left join schools sc on sc.school_id = sub.school_id
+    left join customers c on c.customer_id = i.customer_id
+),
+mart_slices as (
+    select m.month, x.use_case, x.country, sign(x.amount_usd) * ((2 * (abs(x.amount_usd) * 100)::hugeint
+               * (least(x.billing_end_date, last_day(m.month)) - greatest(x.billing_start_date, m.month) + 1)::hugeint
+               * 1000000000::hugeint + (x.billing_end_date - x.billing_start_date + 1)::hugeint)
+               // (2 * (x.billing_end_date - x.billing_start_date + 1)::hugeint)) as units
+    from spine m join enriched x on x.billing_start_date <= last_day(m.month) and x.billing_end_date >= m.month
+      and x.billing_end_date >= x.billing_start_date
+),
+mart as (
+    select month, use_case, country, (sign(sum(units)) * ((abs(sum(units)) + 500000000::hugeint) // 1000000000::hugeint) / 100)::decimal(38,2) as mrr_usd
+    from mart_slices group by month, use_case, country
+),
+raw as (
+    select use_case, country, sum(amount_usd)::decimal(38,2) as raw_amount
+    from enriched group by use_case, country
+),
+amortized as (
+    select use_case, country, sum(mrr_usd)::decimal(38,2) as amortized_amount
+    from mart group by use_case, country
+),
+t as (
+select 'unique__stg_invoices__invoice_id' as test_name, 'stg_invoices' as model, 'invoice_id' as column_name, (select count(*) from (select invoice_id from invoices where invoice_id is not null group by invoice_id having count(*) > 1)) as failures
+union all
+select 'unique__stg_customers__customer_id' as test_name, 'stg_customers' as model, 'customer_id' as column_name, (select count(*) from (select customer_id from customers where customer_id is not null group by customer_id having count(*) > 1)) as failures
+union all
+select 'unique__stg_products__product_id' as test_name, 'stg_products' as model, 'product_id' as column_name, (select count(*) from (select product_id from products where product_id is not null group by product_id having count(*) > 1)) as failures
+union all
+select 'unique__stg_subscriptions__subscription_id' as test_name, 'stg_subscriptions' as model, 'subscription_id' as column_name, (select count(*) from (select subscription_id from subscriptions where subscription_id is not null group by subscription_id having count(*) > 1)) as failures
+union all
+select 'unique__stg_schools__school_id' as test_name, 'stg_schools' as model, 'school_id' as column_name, (select count(*) from (select school_id from schools where school_id is not null group by school_id having count(*) > 1)) as failures
+union all
+select 'not_null__stg_invoices__invoice_id', 'stg_invoices', 'invoice_id', (select count(*) from invoices where invoice_id is null)
+union all
+select 'not_null__stg_invoices__amount_usd', 'stg_invoices', 'amount_usd', (select count(*) from invoices where amount_usd is null)
+union all
+select 'not_null__stg_invoices__billing_start_date', 'stg_invoices', 'billing_start_date', (select count(*) from invoices where billing_start_date is null)
+union all
+select 'not_null__stg_invoices__billing_end_date', 'stg_invoices', 'billing_end_date', (select count(*) from invoices where billing_end_date is null)
+union all
+select 'not_null__stg_invoices__customer_id', 'stg_invoices', 'customer_id', (select count(*) from invoices where customer_id is null)
+union all
+select 'not_null__stg_invoices__subscription_id', 'stg_invoices', 'subscription_id', (select count(*) from invoices where subscription_id is null)
+union all
+select 'not_null__stg_invoices__product_id', 'stg_invoices', 'product_id', (select count(*) from invoices where product_id is null)
+union all
+select 'not_null__stg_customers__customer_id', 'stg_customers', 'customer_id', (select count(*) from customers where customer_id is null)
+union all
+select 'not_null__stg_customers__country', 'stg_customers', 'country', (select count(*) from customers where country is null)
+union all
+select 'not_null__stg_products__product_id', 'stg_products', 'product_id', (select count(*) from products where product_id is null)
+union all
+select 'not_null__stg_subscriptions__subscription_id', 'stg_subscriptions', 'subscription_id', (select count(*) from subscriptions where subscription_id is null)
+union all
+select 'not_null__stg_subscriptions__school_id', 'stg_subscriptions', 'school_id', (select count(*) from subscriptions where school_id is null)
+union all
+select 'not_null__stg_schools__school_id', 'stg_schools', 'school_id', (select count(*) from schools where school_id is null)
+union all
+select 'relationships__stg_invoices__customer_id', 'stg_invoices', 'customer_id', (select count(*) from invoices x where x.customer_id is not null and not exists (select 1 from customers y where y.customer_id = x.customer_id))
+union all
+select 'relationships__stg_invoices__subscription_id', 'stg_invoices', 'subscription_id', (select count(*) from invoices x where x.subscription_id is not null and not exists (select 1 from subscriptions y where y.subscription_id = x.subscription_id))
+union all
+select 'relationships__stg_invoices__product_id', 'stg_invoices', 'product_id', (select count(*) from invoices x where x.product_id is not null and not exists (select 1 from products y where y.product_id = x.product_id))
+union all
+select 'relationships__stg_subscriptions__school_id', 'stg_subscriptions', 'school_id', (select count(*) from subscriptions x where x.school_id is not null and not exists (select 1 from schools y where y.school_id = x.school_id))
+union all
+select 'accepted_values__stg_customers__default_billing_method', 'stg_customers', 'default_billing_method', (select count(distinct default_billing_method) from customers where default_billing_method not in ('credit_card', 'debit_card', 'wire'))
+union all
+select 'accepted_values__stg_products__billing_frequency', 'stg_products', 'billing_frequency', (select count(distinct billing_frequency) from products where billing_frequency not in ('monthly', 'quarterly', 'annual'))
+union all
+select 'accepted_values__stg_subscriptions__status', 'stg_subscriptions', 'status', (select count(distinct status) from subscriptions where status not in ('active', 'cancelled'))
+union all
+select 'accepted_values__stg_schools__use_case', 'stg_schools', 'use_case', (select count(distinct use_case) from schools where use_case not in ('b2b_course_sellers', 'b2c_course_sellers', 'customer_training', 'corporate_training', 'government_ngos'))
+union all
+select 'assert_invoice_date_within_billing_period', 'stg_invoices', null, (select count(*) from invoices where invoice_date < billing_start_date or invoice_date > billing_end_date)
+union all
+select 'not_null__mart_mrr_by_use_case__month', 'mart_mrr_by_use_case', 'month', (select count(*) from mart where month is null)
+union all
+select 'not_null__mart_mrr_by_use_case__use_case', 'mart_mrr_by_use_case', 'use_case', (select count(*) from mart where use_case is null)
+union all
+select 'not_null__mart_mrr_by_use_case__country', 'mart_mrr_by_use_case', 'country', (select count(*) from mart where country is null)
+union all
+select 'not_null__mart_mrr_by_use_case__mrr_usd', 'mart_mrr_by_use_case', 'mrr_usd', (select count(*) from mart where mrr_usd is null)
+union all
+select 'assert_amortization_reconciles', 'mart_mrr_by_use_case', null, (select count(*) from amortized a join raw r on r.use_case = a.use_case and r.country = a.country where abs(a.amortized_amount - r.raw_amount) >= 0.10)
+)
+, staging as (select * from t where test_name not like '%mart_mrr_by_use_case%' and test_name <> 'assert_amortization_reconciles'),
+mart_t as (select * from t where test_name like '%mart_mrr_by_use_case%' or test_name = 'assert_amortization_reconciles'),
+gate as (select count(*) filter (where failures > 0) as failed from staging)
+select test_name, model, column_name, failures::bigint as failures,
+       case when failures = 0 then 'pass' else 'fail' end as status
+from staging
+union all
+select test_name, model, column_name,
+       case when (select failed from gate) > 0 then null else failures end::bigint,
+       case when (select failed from gate) > 0 then 'skipped' when failures = 0 then 'pass' else 'fail' end
+from mart_t
