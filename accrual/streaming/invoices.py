@@ -182,7 +182,8 @@ def _apply_daily(changes: DataFrame, batch_id: int, root: str) -> None:
     s = F.col("sign")
     delta = (changes.where(F.col("invoice_date").isNotNull()).groupBy("invoice_date").agg(
         F.sum(s).alias("d_docs"),
-        F.sum(F.when(s < 0, -F.col("amount_usd")).otherwise(F.col("amount_usd"))).alias("d_billed"),
+        F.coalesce(F.sum(F.when(s < 0, -F.col("amount_usd")).otherwise(F.col("amount_usd"))),
+                   F.lit(0)).alias("d_billed"),
         F.sum(F.when(F.col("amount_usd") < 0, s).otherwise(0)).alias("d_credits")))
     if table_exists(spark, root, DAILY_TABLE):
         old = read_table(spark, root, DAILY_TABLE)

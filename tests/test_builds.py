@@ -85,3 +85,23 @@ def test_stored_table_round_trip(spark, scratch):
     df = frames(spark)["invoices"]
     stored = write_table(df, scratch, "inv")
     assert _sorted(stored) == _sorted(df)
+
+
+def test_csv_seed_with_crlf_and_failfast(spark, scratch):
+    from accrual.sources.schemas import PRODUCTS
+
+    good = os.path.join(scratch, "products.csv")
+    with open(good, "w", newline="") as fh:
+        fh.write("product_id,product_name,billing_frequency\r\nprod_001,Core Monthly,monthly\r\n"
+                 "prod_002,Core Quarterly,quarterly\r\n")
+    rows = readers.load_seed(spark, good, PRODUCTS).collect()
+    assert [(r.product_id, r.billing_frequency) for r in rows] == [
+        ("prod_001", "monthly"), ("prod_002", "quarterly")]
+    from accrual.sources.schemas import SUBSCRIPTIONS
+
+    bad = os.path.join(scratch, "subscriptions.csv")
+    with open(bad, "w", newline="") as fh:
+        fh.write("subscription_id,subscription_type,school_id,billing_method,status,start_date,"
+                 "billed_until_date\r\ns1,standard,h1,wire,active,not-a-date,2024-01-01\r\n")
+    with pytest.raises(Exception):
+        readers.load_seed(spark, bad, SUBSCRIPTIONS).collect()
