@@ -33,6 +33,11 @@ def _src(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return readers.load_sources(spark, source_dir)
 
 
+def _sliced(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Sources for jobs that slice every invoice row before any shuffle."""
+    return readers.load_sources(spark, source_dir, spread=True)
+
+
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_versions(readers.read_source(spark, source_dir, "invoices"))
 
@@ -68,22 +73,22 @@ def month_spine(spark, source_dir):
 def invoice_amortized(spark, source_dir):
     """The slice table, written in full to a stored table and read back."""
     root = work_dir(spark, "invoice_amortized")
-    return write_table(_slices(_src(spark, source_dir)), root, build.SLICES_TABLE)
+    return write_table(_slices(_sliced(spark, source_dir)), root, build.SLICES_TABLE)
 
 
 def mart_mrr_by_use_case(spark, source_dir):
     """The flagship mart, written in full to a stored table and read back in order."""
     root = work_dir(spark, "mart_mrr_by_use_case")
-    stored = write_table(_mart(_src(spark, source_dir)), root, build.MART_TABLE)
+    stored = write_table(_mart(_sliced(spark, source_dir)), root, build.MART_TABLE)
     return stored.orderBy(*[F.col(k).asc_nulls_last() for k in marts.MART_KEYS])
 
 
 def mrr_rollup(spark, source_dir):
-    return marts.mrr_rollup(_slices(_src(spark, source_dir)))
+    return marts.mrr_rollup(_slices(_sliced(spark, source_dir)))
 
 
 def account_mrr_by_use_case_country(spark, source_dir):
-    s = _src(spark, source_dir)
+    s = _sliced(spark, source_dir)
     return marts.account_mrr_by_use_case_country(s["invoices"], s["subscriptions"], s["schools"],
                                                  s["customers"])
 
@@ -95,28 +100,28 @@ def raw_totals(spark, source_dir):
 
 
 def amortized_totals(spark, source_dir):
-    return marts.amortized_totals(_mart(_src(spark, source_dir)))
+    return marts.amortized_totals(_mart(_sliced(spark, source_dir)))
 
 
 def eda_amortization_reconciliation(spark, source_dir):
-    s = _src(spark, source_dir)
+    s = _sliced(spark, source_dir)
     return marts.eda_amortization_reconciliation(_mart(s), _raw(s))
 
 
 def check_amortization_reconciles(spark, source_dir):
-    s = _src(spark, source_dir)
+    s = _sliced(spark, source_dir)
     return checks.check_amortization_reconciles(marts.amortized_totals(_mart(s)), _raw(s))
 
 
 def check_reconciles_strict(spark, source_dir):
-    s = _src(spark, source_dir)
+    s = _sliced(spark, source_dir)
     return checks.check_reconciles_strict(marts.amortized_totals(_mart(s)), _raw(s))
 
 
 def check_mart_grain_unique(spark, source_dir):
     """Grain check over the mart the build stored."""
     root = work_dir(spark, "check_mart_grain_unique")
-    stored = build.full_refresh(_src(spark, source_dir), root)
+    stored = build.full_refresh(_sliced(spark, source_dir), root)
     return checks.check_mart_grain_unique(stored)
 
 
@@ -125,7 +130,7 @@ def check_unique_keys(spark, source_dir):
 
 
 def check_not_null(spark, source_dir):
-    s = _src(spark, source_dir)
+    s = _sliced(spark, source_dir)
     return checks.check_not_null(stage_all(s), _mart(s))
 
 
@@ -147,14 +152,14 @@ def invoice_date_out_of_period_count(spark, source_dir):
 
 
 def data_tests(spark, source_dir):
-    s = _src(spark, source_dir)
+    s = _sliced(spark, source_dir)
     return checks.data_tests(stage_all(s), _mart(s), _raw(s))
 
 
 # ------------------------------------------------------------------------- builds
 
 def mrr_build(spark, source_dir):
-    return build.mrr_build(_src(spark, source_dir), work_dir(spark, "mrr_build"))
+    return build.mrr_build(_sliced(spark, source_dir), work_dir(spark, "mrr_build"))
 
 
 def mrr_build_quarantine(spark, source_dir):
@@ -163,7 +168,7 @@ def mrr_build_quarantine(spark, source_dir):
 
 def mrr_full_refresh_restart(spark, source_dir):
     """Full rebuild of slices and mart; returns the stored mart."""
-    return build.full_refresh(_src(spark, source_dir), work_dir(spark, "mrr_full_refresh"))
+    return build.full_refresh(_sliced(spark, source_dir), work_dir(spark, "mrr_full_refresh"))
 
 
 def quarantine_invalid_invoices(spark, source_dir):

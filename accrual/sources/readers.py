@@ -35,22 +35,23 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_source(spark: SparkSession, location: str, name: str,
-                schema: T.StructType | None = None) -> DataFrame:
+                schema: T.StructType | None = None, spread: bool = False) -> DataFrame:
     """Full scan of one raw source stored as ``{location}/{name}.parquet``.
 
     The declared schema is applied on read; Catalyst prunes the columns and
-    pushes filters of later steps into the Parquet scan. Fact tables are
-    spread over the session's cores when the files split too coarsely
-    (:func:`spread_scan`).
+    pushes filters of later steps into the Parquet scan. With ``spread``, a
+    fact table is spread over the session's cores when its files split too
+    coarsely (:func:`spread_scan`); jobs ask for that when heavy per-row work
+    (slicing every row into months) runs before their first shuffle.
     """
     schema = schema or SOURCES[name]
     df = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}.parquet")
-    return spread_scan(df) if name in FACT_TABLES else df
+    return spread_scan(df) if spread and name in FACT_TABLES else df
 
 
-def load_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+def load_sources(spark: SparkSession, location: str, spread: bool = False) -> dict[str, DataFrame]:
     """All five raw sources of a folder, by name."""
-    return {name: read_source(spark, location, name) for name in SOURCES}
+    return {name: read_source(spark, location, name, spread=spread) for name in SOURCES}
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
