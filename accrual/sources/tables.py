@@ -31,6 +31,16 @@ def _table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str, path: str, tag: str) -> None:
+    """Make ``path`` the newest version of table ``name``: one appended record."""
+    record = spark.createDataFrame([(version, path, None, tag)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{_table_dir(root, name)}/_commits")
+
+
 def write_table(df: DataFrame, root: str, name: str, tag: str = "",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Replace table ``name`` under ``root`` with the rows of ``df``.
@@ -40,18 +50,47 @@ def write_table(df: DataFrame, root: str, name: str, tag: str = "",
     committed table read back, which also cuts the lineage of ``df``.
     """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     path = f"{_table_dir(root, name)}/v={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
-    record = spark.createDataFrame([(version, path, None, tag)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{_table_dir(root, name)}/_commits")
+    _commit(spark, root, name, version, path, tag)
     return stored
 
 
+def write_split_tables(df: DataFrame, root: str, column: str,
+                       tables: dict[str, tuple[str, T.StructType]], tag: str = ""
+                       ) -> dict[str, DataFrame]:
+    """Replace several tables from one pass over ``df``, routed by ``column``.
+
+    ``tables`` maps each value of ``column`` to (table name, schema). The rows
+    are written once, partitioned by ``column``; each partition folder then
+    becomes the new version of its own table. One evaluation of ``df`` feeds
+    every table, with no intermediate copy. Returns each table read back with
+    its schema.
+    """
+    spark = df.sparkSession
+    version = _new_version()
+    base = f"{root.rstrip('/')}/_split/{version}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(base)
+    out = {}
+    for value, (name, schema) in tables.items():
+        path = f"{base}/{column}={value}"
+        try:
+            stored = spark.read.schema(schema).parquet(path)
+        except Exception as exc:  # no row carried this value, so no folder
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            out[name] = write_table(spark.createDataFrame([], schema), root, name, tag=tag)
+            continue
+        _commit(spark, root, name, version, path, tag)
+        out[name] = stored
+    return out
+
+
 def _commits(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     location = f"{_table_dir(root, name)}/_commits"
     try:
