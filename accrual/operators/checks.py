@@ -153,12 +153,16 @@ def check_relationships(staged: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_amortization_reconciles(amortized: DataFrame, raw: DataFrame,
-                                  tolerance: str = RECONCILE_TOLERANCE) -> DataFrame:
+                                  tolerance: str = RECONCILE_TOLERANCE,
+                                  strict: bool = False) -> DataFrame:
     """Groups whose amortized and raw totals differ by ``tolerance`` or more.
 
     Starts from the amortized groups and matches raw totals by plain equality,
-    so NULL groups and groups present on one side only pass.
+    so NULL groups and groups present on one side only pass. ``strict=True``
+    closes those gaps (see :func:`check_reconciles_strict`).
     """
+    if strict:
+        return check_reconciles_strict(amortized, raw, tolerance)
     a, r = amortized.alias("a"), raw.alias("r")
     cond = (F.col("a.use_case") == F.col("r.use_case")) & (F.col("a.country") == F.col("r.country"))
     diff = F.abs(F.col("a.amortized_amount") - F.col("r.raw_amount")).cast("decimal(38,2)")
