@@ -1,18 +1,30 @@
 """Independent SQL statements of what reports return, for testing.
 
-Each ``sql/<report>.sql`` file states a report in plain SQL over tables named
-after the five sources (written for DuckDB). The statements are deliberately
-naive (range joins against a month calendar, integer arithmetic in units of
-1e-11 dollars) so that they check the Spark plans rather than mirror them.
+Each ``sql/<report>.sql`` file, kept in the package whose code computes that
+report (``sources``, ``operators`` or ``plans``), states the report in plain SQL
+over tables named after the five sources (written for DuckDB). The statements
+are deliberately naive (range joins against a month calendar, integer
+arithmetic in units of 1e-11 dollars) so that they check the Spark plans rather
+than mirror them.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+PACKAGE_DIR = Path(__file__).resolve().parent.parent
+SQL_DIRS = [PACKAGE_DIR / "sources" / "sql", PACKAGE_DIR / "operators" / "sql",
+            PACKAGE_DIR / "plans" / "sql"]
+
+
+def statements_in(folder: Path) -> dict[str, str]:
+    """Report name to SQL text for every ``.sql`` file in ``folder``."""
+    return {path.stem: path.read_text() for path in sorted(folder.glob("*.sql"))}
 
 
 def oracle_queries() -> dict[str, str]:
-    """Report name to SQL text, for every statement shipped."""
-    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+    """Report name to SQL text, for every statement shipped with the library."""
+    out: dict[str, str] = {}
+    for folder in SQL_DIRS:
+        out.update(statements_in(folder))
+    return out
