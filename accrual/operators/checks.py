@@ -241,30 +241,68 @@ def _name(kind: str) -> F.Column:
     return F.concat(F.lit(f"{kind}__"), F.col("model"), F.lit("__"), F.col("column_name"))
 
 
+def _row_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
+    """Not-null, accepted-value and invoice-date failures: one aggregate per table.
+
+    Every check that looks at one row at a time is folded into a single pass
+    over its table, so each source is scanned once for all of them.
+    """
+    nulls = _grouped(NOT_NULL_STAGED)
+    accepted = {m: (c, v) for m, c, v in ACCEPTED_VALUES}
+    out = []
+    for model, frame in staged.items():
+        exprs, names = [], []
+        for column in nulls.get(model, []):
+            exprs.append(F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)))
+            names.append(f"not_null__{model}__{column}")
+        if model in accepted:
+            column, values = accepted[model]
+            exprs.append(F.count_distinct(F.when(~F.col(column).isin(values), F.col(column))))
+            names.append(f"accepted_values__{model}__{column}")
+        if model == "stg_invoices":
+            d = F.col("invoice_date")
+            late = (d < F.col("billing_start_date")) | (d > F.col("billing_end_date"))
+            exprs.append(F.sum(F.when(F.coalesce(late, F.lit(False)), 1).otherwise(0)))
+            names.append("assert_invoice_date_within_billing_period")
+        if not exprs:
+            continue
+        row = frame.agg(*[e.alias(f"c{i}") for i, e in enumerate(exprs)])
+        out.append(row.select(F.explode(F.array(*[
+            F.struct(F.lit(n).alias("test_name"),
+                     F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias("failures"))
+            for i, n in enumerate(names)])).alias("r")).select("r.*"))
+    return out
+
+
+def _relationship_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
+    """Orphan-key counts. A child's key columns are reduced in one pass to their
+    distinct combinations with row counts (combined map-side), and each
+    foreign key is checked from that small table."""
+    out = []
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
+    for child, column, parent, pcol in RELATIONSHIPS:
+        by_child.setdefault(child, []).append((column, parent, pcol))
+    for child, rels in by_child.items():
+        columns = [c for c, _, _ in rels]
+        combos = staged[child].groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        for column, parent, pcol in rels:
+            keys = (combos.where(F.col(column).isNotNull()).groupBy(column)
+                    .agg(F.sum("_n").alias("_n")))
+            parents = staged[parent].select(F.col(pcol).alias(column)).where(F.col(column).isNotNull())
+            out.append(keys.join(parents, column, "left_anti")
+                       .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures"))
+                       .select(F.lit(f"relationships__{child}__{column}").alias("test_name"),
+                               "failures"))
+    return out
+
+
 def staging_tests(staged: dict[str, DataFrame]) -> DataFrame:
     """The 27 tests that read only staged models, one result row each."""
     spark = staged["stg_invoices"].sparkSession
     unique = (check_unique_keys(staged).groupBy("model", "column_name")
-              .agg(F.count(F.lit(1)).alias("failures"))
+              .agg(F.count(F.lit(1)).cast("long").alias("failures"))
               .select(_name("unique").alias("test_name"), "failures"))
-    nulls = check_not_null(staged, None).select(
-        _name("not_null").alias("test_name"), F.col("null_rows").alias("failures"))
-    rels = []
-    for child, column, parent, pcol in RELATIONSHIPS:
-        keys = (staged[child].where(F.col(column).isNotNull()).groupBy(column)
-                .agg(F.count(F.lit(1)).alias("_n")))
-        parents = staged[parent].select(F.col(pcol).alias(column)).where(F.col(column).isNotNull())
-        rels.append(keys.join(parents, column, "left_anti").agg(F.sum("_n").alias("failures"))
-                    .select(F.lit(f"relationships__{child}__{column}").alias("test_name"),
-                            F.coalesce("failures", F.lit(0)).alias("failures")))
-    accepted = (check_accepted_values(staged).groupBy("model", "column_name")
-                .agg(F.count(F.lit(1)).alias("failures"))
-                .select(_name("accepted_values").alias("test_name"), "failures"))
-    in_period = _counted(F.lit("assert_invoice_date_within_billing_period"),
-                         out_of_period(staged["stg_invoices"]))
-    results = [unique, nulls, *rels, accepted, in_period]
-    results = [r.select("test_name", F.col("failures").cast("long").alias("failures"))
-               for r in results]
+    results = [unique, *_row_checks(staged), *_relationship_checks(staged)]
     return _evaluate(_definitions(spark, staging_test_names()), results)
 
 
