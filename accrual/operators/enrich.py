@@ -39,17 +39,26 @@ def _bytes_expr(df: DataFrame, columns: list[str]) -> DataFrame:
                    + F.coalesce(F.sum(text), F.lit(0))).cast("long").alias("bytes"))
 
 
+_MEASURED: dict[tuple, int] = {}
+
+
 def measured_bytes(*parts: tuple[DataFrame, list[str]]) -> int:
     """Exact text bytes of the given columns of each frame, plus a per-row allowance.
 
     One job with one aggregate per frame over only the projected columns; the
-    result bounds what broadcasting those columns has to ship.
+    result bounds what broadcasting those columns has to ship. A measurement is
+    remembered per query plan within the process, so a job that enriches
+    invoices several times measures its dimensions once. (The figure only picks
+    a join strategy; both strategies give the same rows.)
     """
-    frames = [_bytes_expr(df, cols) for df, cols in parts]
-    total = frames[0]
-    for f in frames[1:]:
-        total = total.unionByName(f)
-    return int(total.agg(F.sum("bytes")).first()[0] or 0)
+    key = tuple((df.semanticHash(), tuple(cols)) for df, cols in parts)
+    if key not in _MEASURED:
+        frames = [_bytes_expr(df, cols) for df, cols in parts]
+        total = frames[0]
+        for f in frames[1:]:
+            total = total.unionByName(f)
+        _MEASURED[key] = int(total.agg(F.sum("bytes")).first()[0] or 0)
+    return _MEASURED[key]
 
 
 def subscription_use_case(subscriptions: DataFrame, schools: DataFrame) -> DataFrame:
