@@ -242,23 +242,18 @@ def _name(kind: str) -> F.Column:
 
 
 def _row_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
-    """Not-null, accepted-value and invoice-date failures: one aggregate per table.
+    """Not-null and invoice-date failures: one aggregate per table.
 
     Every check that looks at one row at a time is folded into a single pass
     over its table, so each source is scanned once for all of them.
     """
     nulls = _grouped(NOT_NULL_STAGED)
-    accepted = {m: (c, v) for m, c, v in ACCEPTED_VALUES}
     out = []
     for model, frame in staged.items():
         exprs, names = [], []
         for column in nulls.get(model, []):
             exprs.append(F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)))
             names.append(f"not_null__{model}__{column}")
-        if model in accepted:
-            column, values = accepted[model]
-            exprs.append(F.count_distinct(F.when(~F.col(column).isin(values), F.col(column))))
-            names.append(f"accepted_values__{model}__{column}")
         if model == "stg_invoices":
             d = F.col("invoice_date")
             late = (d < F.col("billing_start_date")) | (d > F.col("billing_end_date"))
@@ -302,7 +297,10 @@ def staging_tests(staged: dict[str, DataFrame]) -> DataFrame:
     unique = (check_unique_keys(staged).groupBy("model", "column_name")
               .agg(F.count(F.lit(1)).cast("long").alias("failures"))
               .select(_name("unique").alias("test_name"), "failures"))
-    results = [unique, *_row_checks(staged), *_relationship_checks(staged)]
+    accepted = (check_accepted_values(staged).groupBy("model", "column_name")
+                .agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                .select(_name("accepted_values").alias("test_name"), "failures"))
+    results = [unique, accepted, *_row_checks(staged), *_relationship_checks(staged)]
     return _evaluate(_definitions(spark, staging_test_names()), results)
 
 
