@@ -9,9 +9,11 @@ subscription's invoices:
   per distinct boundary day, a number bounded by the calendar, not by how many
   invoices it has. A running sum then yields the covered spans.
 * **Month buckets.** Two periods that share a day both cover the month of the
-  later start. Pairing invoices on (subscription, month) and keeping each pair
-  only in that month finds every overlapping or containing pair exactly once,
-  and compares only invoices active in the same month.
+  later start, and a containing period covers the month of the contained
+  one's start. Probing each invoice once, at its start month, against the
+  periods of its subscription active in that month finds every overlapping or
+  containing pair exactly once, and never compares invoices that are not
+  active in the same month.
 """
 
 from __future__ import annotations
@@ -93,21 +95,30 @@ def _month_buckets(df: DataFrame) -> DataFrame:
 
 
 def overlapping_billing_periods(current: DataFrame) -> DataFrame:
-    """Unordered pairs of positive invoices of one subscription sharing billing days."""
+    """Unordered pairs of positive invoices of one subscription sharing billing days.
+
+    Two periods share a day exactly when the later-starting one begins inside
+    the other. So each invoice probes once, at its start day, against the
+    periods of its subscription active in that month (each period listed once
+    per month it covers). Work per (subscription, month) is the invoices
+    starting in the month times those active in it, and each overlapping pair
+    is found exactly once (same-day starts are kept in one order only).
+    """
     p = positive_periods(current).select("subscription_id", "invoice_id", START, END)
-    left = _month_buckets(p).select(
-        "subscription_id", "bucket", F.col("invoice_id").alias("invoice_id_a"),
+    probes = p.select("subscription_id", month_of(START).alias("bucket"),
+                      F.col("invoice_id").alias("id_b"), F.col(START).alias("s_b"),
+                      F.col(END).alias("e_b"))
+    active = _month_buckets(p).select(
+        "subscription_id", "bucket", F.col("invoice_id").alias("id_a"),
         F.col(START).alias("s_a"), F.col(END).alias("e_a"))
-    right = _month_buckets(p).select(
-        "subscription_id", "bucket", F.col("invoice_id").alias("invoice_id_b"),
-        F.col(START).alias("s_b"), F.col(END).alias("e_b"))
-    pairs = left.join(right, ["subscription_id", "bucket"]).where(
-        F.col("invoice_id_a") < F.col("invoice_id_b"))
-    first_shared = F.greatest("s_a", "s_b")
-    last_shared = F.least("e_a", "e_b")
-    return (pairs.where((first_shared <= last_shared) & (month_of(first_shared) == F.col("bucket")))
-            .select("subscription_id", "invoice_id_a", "invoice_id_b",
-                    (F.datediff(last_shared, first_shared) + 1).cast("int").alias("overlap_days")))
+    hits = (probes.join(active, ["subscription_id", "bucket"])
+            .where((F.col("s_a") <= F.col("s_b")) & (F.col("s_b") <= F.col("e_a"))
+                   & ((F.col("s_a") < F.col("s_b")) | (F.col("id_a") < F.col("id_b")))))
+    return hits.select(
+        "subscription_id",
+        F.least("id_a", "id_b").alias("invoice_id_a"),
+        F.greatest("id_a", "id_b").alias("invoice_id_b"),
+        (F.datediff(F.least("e_a", "e_b"), F.col("s_b")) + 1).cast("int").alias("overlap_days"))
 
 
 def credit_note_matching(current: DataFrame) -> DataFrame:
