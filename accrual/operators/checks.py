@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accrual.operators.profiling import out_of_period
 
 #: Primary key of each staged model.
 UNIQUE_KEYS = [
