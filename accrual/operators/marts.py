@@ -160,3 +160,19 @@ def mrr_by_subscription_type_month(current: DataFrame, subscriptions: DataFrame)
     return (per_sub.join(types, "subscription_id", "left")
             .groupBy("month", "subscription_type")
             .agg(round_cents(F.sum("_exact")).alias("mrr_usd")))
+
+
+def mrr_by_billing_method_month(current: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """MRR per month and the subscription's billing method as stored (payment-channel mix).
+
+    Slices are summed per (subscription, month) before the join, as for
+    :func:`mrr_by_subscription_type_month`.
+    """
+    per_sub = (monthly_slices(current.select("subscription_id", "billing_start_date",
+                                             "billing_end_date", "amount_usd"))
+               .where(F.col("mrr_usd").isNotNull())
+               .groupBy("subscription_id", "month").agg(F.sum("mrr_usd").alias("_exact")))
+    methods = subscriptions.select("subscription_id", "billing_method")
+    return (per_sub.join(methods, "subscription_id", "left")
+            .groupBy("month", "billing_method")
+            .agg(round_cents(F.sum("_exact")).alias("mrr_usd")))

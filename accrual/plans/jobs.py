@@ -488,3 +488,8 @@ def billing_method_mismatch(spark, source_dir):
     s = _src(spark, source_dir)
     return profiling.billing_method_mismatch(current_versions(s["invoices"]), s["subscriptions"],
                                              s["customers"])
+
+
+def mrr_by_billing_method_month(spark, source_dir):
+    s = _src(spark, source_dir)
+    return marts.mrr_by_billing_method_month(current_versions(s["invoices"]), s["subscriptions"])
