@@ -1,20 +1,13 @@
-"""Linked billing accounts: connected components over shared subscriptions.
-
-Accounts and subscriptions form a bipartite graph with one edge per distinct
-(customer, subscription) pair on the invoices. Components are found by
-iterated minimum-label propagation with pointer jumping, all in DataFrame joins
-and aggregates:
-
-1. every subscription takes the smallest label among its accounts;
-2. every account takes the smallest label among its subscriptions (and its own);
-3. every account jumps to the label of its label (``L(c) := L(L(c))``), which
-   halves chain lengths and keeps the number of rounds logarithmic in practice.
-
-Rounds stop when no label changes (one scalar count per round reaches the
-driver). Each round's labels are checkpointed to the shared checkpoint folder
-so the lineage stays one round deep and a lost executor recomputes one round,
-not the whole history. Edges are deduplicated first, so a large account
-contributes one row per subscription it pays for, never one per invoice.
+"""Connected components, and the billing accounts they link.
+
+:func:`connected_components` contracts the graph towards stars. Each round first
+points every larger neighbour of a node at the node's smallest neighbour, then
+points every smaller neighbour there too, so that the distance to the smallest
+node of a component shrinks by a factor rather than by one. Long chains settle in
+a number of rounds that grows with the logarithm of their length, and there is no
+limit on the rounds. Each round is one set of joins and aggregates whose result is
+written to the shared checkpoint folder; only a row count and a checksum reach the
+driver.
 """
 
 from __future__ import annotations
@@ -22,7 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accrual.session import checkpoint_root
+from accrual.session import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (two columns, any sortable type).
+
+    ``component`` is the smallest node that can be reached. Direction, repeated
+    edges and self-loops do not matter; a node that only links to itself is its
+    own component. Edges with a NULL end are ignored.
+    """
+    left, right = (F.col(name) for name in edges.columns)
+    ends = edges.select(left.alias("a"), right.alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = stored(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
+                   .distinct(), "components")
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        links = stored(_contract(links.where("node != low")).union(links.where("node = low"))
+                       .distinct(), "components")
+    roots = links.select(F.col("low").alias("node"), "low")
+    return (links.union(roots).groupBy("node").agg(F.min("low").alias("component")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and an order-free checksum, to tell when a round changed nothing."""
+    checksum = F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), checksum).first())
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One round: hang larger, then smaller neighbours on the smallest neighbour."""
+    both = links.union(links.select("low", "node")).toDF("node", "other")
+    smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+    larger = (both.where("other > node").join(smallest, "node")
+              .select(F.col("other").alias("node"), "low").distinct())
+    target = larger.groupBy("node").agg(F.min("low").alias("target"))
+    smaller = (larger.join(target, "node").where("low != target")
+               .select(F.col("low").alias("node"), F.col("target").alias("low")))
+    return smaller.union(target)
 
 
 def account_edges(invoices: DataFrame) -> DataFrame:
@@ -31,39 +62,19 @@ def account_edges(invoices: DataFrame) -> DataFrame:
             .select("customer_id", "subscription_id").distinct())
 
 
-def account_linkage_components(invoices: DataFrame, max_rounds: int = 64) -> DataFrame:
+def account_linkage_components(invoices: DataFrame) -> DataFrame:
     """``customer_id, component_id, component_size`` for every linked account.
 
     ``component_id`` is the smallest ``customer_id`` (binary order) of the
-    component. ``max_rounds`` only guards against a runaway loop; if it is
-    reached before labels settle the job fails rather than return a partial
-    answer.
+    component. Each account is linked to the smallest account of every
+    subscription it pays for, so a subscription with many payers adds one edge
+    per payer, not one per pair.
     """
-    spark = invoices.sparkSession
-    checkpoint_root(spark)
-    edges = account_edges(invoices).checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        sub_label = (edges.join(labels, "customer_id")
-                     .groupBy("subscription_id").agg(F.min("label").alias("sub_label")))
-        proposed = (edges.join(sub_label, "subscription_id")
-                    .groupBy("customer_id").agg(F.min("sub_label").alias("proposed")))
-        stepped = (labels.join(proposed, "customer_id", "left")
-                   .select("customer_id",
-                           F.least("label", F.coalesce("proposed", "label")).alias("label")))
-        parent = stepped.select(F.col("customer_id").alias("label"),
-                                F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("customer_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "customer_id")
-                   .where(F.col("n.label") != F.col("o.label")).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label").alias("component_id"), "component_size"))
+    pairs = account_edges(invoices)
+    first = pairs.groupBy("subscription_id").agg(F.min("customer_id").alias("first_customer"))
+    labels = stored(connected_components(pairs.join(first, "subscription_id")
+                                         .select("customer_id", "first_customer")), "linkage")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(sizes, "component")
+            .select(F.col("node").alias("customer_id"), F.col("component").alias("component_id"),
+                    "component_size"))

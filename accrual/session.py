@@ -5,17 +5,19 @@ for this workload (adaptive execution, skew-join splitting, UTC clock); jobs
 never change the configuration of a session they are handed.
 
 Stored tables and lineage cuts go to the folder the cluster names in
-``spark.checkpoint.dir``, which must be shared storage on a cluster. Only when
-that setting is missing (a laptop or a unit test) does :func:`work_dir` fall back
-to a fresh local folder.
+``spark.checkpoint.dir``, which must be shared storage on a cluster. Only on a
+``local`` master may that setting be missing; :func:`work_dir` then uses a fresh
+local folder. On a cluster a missing setting is an error, since executors could
+not read what another machine wrote.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that matter for the billing workload at any size.
 TUNING = {
@@ -56,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="accrual-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
@@ -66,3 +70,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/accrual/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage: later steps reread the files, also after a lost executor,
+    and read only the columns they use.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

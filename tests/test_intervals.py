@@ -148,6 +148,15 @@ def test_linkage_components_match_union_find(spark):
     assert got["c99"] == ("c90", 10)
 
 
+def test_linkage_of_a_long_chain_ending_in_the_smallest_accounts(spark):
+    names = ["c000", *(f"c{k:03d}" for k in random.Random(5).sample(range(2, 300), 298)), "c001"]
+    rows = [invoice(f"{side}{k}", names[k + step], f"s{k}", "pm", None, "2024-01-01", "2024-01-31", "1.00")
+            for k in range(299) for side, step in (("a", 0), ("b", 1))]
+    got = account_linkage_components(frames(spark, invoices=rows)["invoices"]).collect()
+    assert len(got) == 300
+    assert {(r["component_id"], r["component_size"]) for r in got} == {("c000", 300)}
+
+
 def test_stale_and_churned_on_golden(spark):
     f = frames(spark)
     stale = {r.subscription_id for r in
