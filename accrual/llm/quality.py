@@ -93,7 +93,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, most_exam
     prior = known.agg(F.avg("quality")).first()[0]
 
     def examples(rows: DataFrame) -> np.ndarray:
-        picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples).select("shape")
+        # a share of the rows by hash first, so that tasks send little more than what is used
+        share = 1.1 * most_examples / max(1, rows.count())
+        some = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= F.lit(int(min(1.0, share) * (1 << 30))))
+        picked = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples).select("shape")
         return np.array([r[0] for r in picked.collect()], float)
 
     good = examples(seen.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi"))
