@@ -80,13 +80,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_unique(df: DataFrame, column: str, model: str) -> DataFrame:
-    """Non-NULL values of ``column`` seen on more than one row."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column)
+def check_unique(df: DataFrame, column: str | list[str], model: str) -> DataFrame:
+    """Values of ``column``, or of several columns together, seen on more than one row.
+
+    Rows where one of the columns is NULL are left out. Several names and values are
+    joined with ``", "``.
+    """
+    columns = [column] if isinstance(column, str) else column
+    return (df.dropna(subset=columns).groupBy(*columns)
             .agg(F.count(F.lit(1)).alias("n_records"))
             .where(F.col("n_records") > 1)
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("unique_field"), "n_records"))
+            .select(F.lit(model).alias("model"), F.lit(", ".join(columns)).alias("column_name"),
+                    F.concat_ws(", ", *(F.col(c).cast("string") for c in columns)).alias("unique_field"),
+                    "n_records"))
 
 
 def check_unique_keys(staged: dict[str, DataFrame]) -> DataFrame:
@@ -115,7 +121,7 @@ def _grouped(pairs: list[tuple[str, str]]) -> dict[str, list[str]]:
 
 
 def check_not_null(staged: dict[str, DataFrame], mart: DataFrame | None) -> DataFrame:
-    """NULL counts of the declared columns (22 rows with the mart)."""
+    """NULL counts of the declared columns (17 rows with the mart)."""
     frames = [null_counts(staged[m], m, cols) for m, cols in _grouped(NOT_NULL_STAGED).items()]
     if mart is not None:
         frames.append(null_counts(mart, "mart_mrr_by_use_case", [c for _, c in NOT_NULL_MART]))
@@ -137,13 +143,10 @@ def check_accepted_values(staged: dict[str, DataFrame]) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
                        model: str) -> DataFrame:
     """One row per child row whose non-NULL key has no parent row."""
-    keys = (child.where(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("_n")))
     parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-    orphans = keys.join(parents, column, "left_anti")
-    return orphans.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.explode(F.array_repeat(F.col(column), F.col("_n").cast("int"))).alias("from_field"))
+    orphans = child.select(column).where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    return orphans.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                          F.col(column).alias("from_field"))
 
 
 def check_relationships(staged: dict[str, DataFrame]) -> DataFrame:

@@ -1,20 +1,13 @@
 """Attaching customer country and school use case to invoice rows.
 
 Both attributes hang off different keys of an invoice (``customer_id`` and
-``subscription_id``). The strategy depends on the measured size of the
-dimension columns involved (one aggregate over the projected dimension
-columns, an exact bound on their bytes):
-
-* **Small dimensions** (under :data:`BROADCAST_BYTES`): they are broadcast and
-  the invoice rows are joined in place, with no shuffle at all.
-* **Large dimensions**: joining the invoice rows twice would shuffle the
-  largest table twice. Instead the distinct ``(subscription_id, customer_id)``
-  pairs are taken first (a map-side combined aggregate, about one pair per
-  subscription), the dimensions are joined to those pairs, and the invoice rows
-  are joined once, on both keys with NULL-safe equality. Adaptive execution
-  broadcasts the pair table if it turns out small and otherwise splits skewed
-  partitions; the join key includes the subscription, so one large account
-  does not pile its rows onto one task.
+``subscription_id``). Joining the invoice rows twice would shuffle the largest table
+twice. Instead the distinct ``(subscription_id, customer_id)`` pairs are taken first (a
+map-side combined aggregate, about one pair per subscription), the dimensions are joined
+to those pairs, and the invoice rows are joined once, on both keys with NULL-safe
+equality. Adaptive execution broadcasts whatever turns out small and otherwise splits
+skewed partitions; the join key includes the subscription, so one large account does not
+pile its rows onto one task.
 
 Matching follows plain SQL left joins: exact text, NULL keys match nothing, an
 unmatched row gets NULL, and repeated dimension rows repeat the invoice row.
@@ -27,39 +20,6 @@ from pyspark.sql import functions as F
 
 from accrual.functions.dates import period_days
 
-#: Largest measured dimension payload (bytes of key and attribute text) that is broadcast.
-BROADCAST_BYTES = 32 * 1024 * 1024
-#: Per-row allowance on top of the text bytes for the hash relation's bookkeeping.
-ROW_OVERHEAD_BYTES = 48
-
-
-def _bytes_expr(df: DataFrame, columns: list[str]) -> DataFrame:
-    text = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in columns), F.lit(0))
-    return df.agg((F.count(F.lit(1)) * ROW_OVERHEAD_BYTES
-                   + F.coalesce(F.sum(text), F.lit(0))).cast("long").alias("bytes"))
-
-
-_MEASURED: dict[tuple, int] = {}
-
-
-def measured_bytes(*parts: tuple[DataFrame, list[str]]) -> int:
-    """Exact text bytes of the given columns of each frame, plus a per-row allowance.
-
-    One job with one aggregate per frame over only the projected columns; the
-    result bounds what broadcasting those columns has to ship. A measurement is
-    remembered per query plan within the process, so a job that enriches
-    invoices several times measures its dimensions once. (The figure only picks
-    a join strategy; both strategies give the same rows.)
-    """
-    key = tuple((df.semanticHash(), tuple(cols)) for df, cols in parts)
-    if key not in _MEASURED:
-        frames = [_bytes_expr(df, cols) for df, cols in parts]
-        total = frames[0]
-        for f in frames[1:]:
-            total = total.unionByName(f)
-        _MEASURED[key] = int(total.agg(F.sum("bytes")).first()[0] or 0)
-    return _MEASURED[key]
-
 
 def subscription_use_case(subscriptions: DataFrame, schools: DataFrame) -> DataFrame:
     """``subscription_id, use_case``: each subscription left-joined to its school."""
@@ -83,23 +43,12 @@ def pair_dimensions(invoices: DataFrame, subscriptions: DataFrame, schools: Data
 
 
 def attach_dimensions(invoices: DataFrame, subscriptions: DataFrame, schools: DataFrame,
-                      customers: DataFrame, distinct_customers: bool = False,
-                      broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+                      customers: DataFrame, distinct_customers: bool = False) -> DataFrame:
     """Invoice rows with ``use_case`` and ``country`` added (left-join semantics).
 
     ``distinct_customers`` counts identical repeated customer rows once instead
     of repeating the invoice per copy.
     """
-    size = measured_bytes((subscriptions, ["subscription_id", "school_id"]),
-                          (schools, ["school_id", "use_case"]),
-                          (customers, ["customer_id", "country"]))
-    if size <= broadcast_bytes:
-        cust = customers.dropDuplicates() if distinct_customers else customers
-        uc = subscription_use_case(subscriptions, F.broadcast(schools.select("school_id", "use_case")))
-        return (invoices
-                .join(F.broadcast(uc), "subscription_id", "left")
-                .join(F.broadcast(cust.select("customer_id", "country")), "customer_id", "left")
-                .select(*invoices.columns, "use_case", "country"))
     dims = pair_dimensions(invoices, subscriptions, schools, customers, distinct_customers)
     d = dims.alias("d")
     i = invoices.alias("i")

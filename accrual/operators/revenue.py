@@ -65,7 +65,7 @@ def deferred_revenue_balance(current: DataFrame) -> DataFrame:
     return j.select("month", b.alias("_b"), r.alias("_r")).select(
         "month", round_cents("_b").alias("billed_to_date"),
         round_cents("_r").alias("recognized_to_date"),
-        round_cents(F.col("_b") - F.col("_r")).alias("deferred_balance"))
+        round_cents(F.col("_b").cast("decimal(37,11)") - F.col("_r").cast("decimal(37,11)")).alias("deferred_balance"))
 
 
 def credit_note_rate_by_product(current: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ are parsed with ``FAILFAST`` for the same reason.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,44 +15,27 @@ from pyspark.sql import types as T
 from accrual.sources.schemas import SOURCES
 
 
-#: Sources that grow with the business and carry the row-level work.
-FACT_TABLES = {"invoices"}
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the session has cores.
-
-    A small export written as one or two Parquet row groups is read by one or
-    two tasks, and everything up to the first shuffle (the month explode and
-    the partial aggregates) would run on those few cores. At warehouse scale a
-    fact table has far more splits than cores and this returns ``df``
-    unchanged, so no shuffle is added there. Column pruning and filter pushdown
-    still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_source(spark: SparkSession, location: str, name: str,
-                schema: T.StructType | None = None, spread: bool = False) -> DataFrame:
-    """Full scan of one raw source stored as ``{location}/{name}.parquet``.
+                schema: T.StructType | None = None) -> DataFrame:
+    """Full scan of one raw source, ``{location}/{name}.parquet`` or, in a seed folder, ``.csv``.
 
     The declared schema is applied on read; Catalyst prunes the columns and
-    pushes filters of later steps into the Parquet scan. With ``spread``, a
-    fact table is spread over the session's cores when its files split too
-    coarsely (:func:`spread_scan`); jobs ask for that when heavy per-row work
-    (slicing every row into months) runs before their first shuffle.
+    pushes filters of later steps into the Parquet scan. A CSV seed is read only
+    where the folder holds no Parquet file of that name.
     """
     schema = schema or SOURCES[name]
-    df = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}.parquet")
-    return spread_scan(df) if spread and name in FACT_TABLES else df
+    path = f"{location.rstrip('/')}/{name}"
+    try:
+        return spark.read.schema(schema).parquet(f"{path}.parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return load_seed(spark, f"{path}.csv", schema)
 
 
-def load_sources(spark: SparkSession, location: str, spread: bool = False) -> dict[str, DataFrame]:
+def load_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """All five raw sources of a folder, by name."""
-    return {name: read_source(spark, location, name, spread=spread) for name in SOURCES}
+    return {name: read_source(spark, location, name) for name in SOURCES}
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

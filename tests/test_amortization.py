@@ -155,7 +155,7 @@ def test_daily_recognition_sums_to_monthly(spark):
     assert days_2023[0].day == D("2023-01-01")
 
 
-def test_both_enrichment_strategies_agree(spark):
+def test_enrichment_equals_plain_left_joins(spark):
     from accrual.operators.enrich import attach_dimensions
 
     rnd = random.Random(13)
@@ -165,9 +165,11 @@ def test_both_enrichment_strategies_agree(spark):
     customers = GOLDEN["customers"] + [GOLDEN["customers"][1]]
     f = frames(spark, invoices=rows, customers=customers)
     for distinct in (False, True):
-        small = attach_dimensions(f["invoices"], f["subscriptions"], f["schools"], f["customers"],
-                                  distinct_customers=distinct)
-        large = attach_dimensions(f["invoices"], f["subscriptions"], f["schools"], f["customers"],
-                                  distinct_customers=distinct, broadcast_bytes=0)
-        assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
-        assert small.count() == 200 + sum(1 for r in rows if r[1] == "c2") * (0 if distinct else 1)
+        got = attach_dimensions(f["invoices"], f["subscriptions"], f["schools"], f["customers"],
+                                distinct_customers=distinct)
+        people = f["customers"].dropDuplicates() if distinct else f["customers"]
+        plain = (f["invoices"].join(f["subscriptions"].select("subscription_id", "school_id"), "subscription_id", "left")
+                 .join(f["schools"].select("school_id", "use_case"), "school_id", "left")
+                 .join(people.select("customer_id", "country"), "customer_id", "left").select(got.columns))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert got.count() == 200 + sum(1 for r in rows if r[1] == "c2") * (0 if distinct else 1)

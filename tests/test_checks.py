@@ -70,6 +70,15 @@ def test_reconciliation_tolerance_and_blind_spots(spark):
     assert checks.check_reconciles_strict(amortized_totals(no_brazil), raw).count() == 1
 
 
+def test_many_orphans_of_one_key_and_unique_over_several_columns(spark):
+    known = spark.createDataFrame([("a", 1), (None, 2)], "k string, id bigint")
+    child = spark.range(100_000).selectExpr("'gone' AS k", "id").union(known)
+    found = checks.check_relationship(child, "k", spark.createDataFrame([("a",)], "p string"), "p", "child")
+    assert found.where("from_field = 'gone'").count() == found.count() == 100_000
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 1), (None, 1)], "x string, y int")
+    assert [tuple(r) for r in checks.check_unique(rows, ["x", "y"], "m").collect()] == [("m", "x, y", "b, 1", 2)]
+
+
 def test_anomaly_filter_as_written_and_intended(spark):
     subs = list(GOLDEN["subscriptions"])
     late_start = subs[0][:5] + (subs[0][5].replace(day=2),) + subs[0][6:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import math
 import os
 
@@ -81,13 +83,25 @@ def test_sampled_estimate_interval_covers_most_months(src):
     assert covered >= 0.8 * len(est)
 
 
-def test_segments_forecast_and_anomalies_shapes(src):
+def test_forecast_of_a_past_year_is_close_and_never_negative(src):
+    cur = current_versions(src["invoices"])
+    rows = models.mrr_forecast(cur, src["subscriptions"], src["schools"]).collect()
+    months = {}
+    for r in rows:
+        months.setdefault((r.series, r.use_case), []).append(r.month)
+        assert r.mrr_forecast_usd >= 0
+    assert {tuple(sorted(m)) for m in months.values()} == {tuple(dt.date(2026, k, 1) for k in range(1, 13))}
+    exact = {r.month: float(r.mrr_usd) for r in mrr_by_month(cur).collect()}
+    past = cur.where("billing_start_date < '2025-01-01'")
+    year = models.mrr_forecast(past, src["subscriptions"], src["schools"]).where("series = 'total'").collect()
+    errors = [abs(float(r.mrr_forecast_usd) / exact[r.month] - 1) for r in year]
+    assert len(errors) == 12 and sum(errors) / 12 < 0.1
+
+
+def test_segments_and_anomalies_shapes(src):
     cur = current_versions(src["invoices"])
     seg = models.customer_segmentation(cur, src["products"], k=4)
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
-    fc = models.mrr_forecast(cur, src["subscriptions"], src["schools"])
-    totals = fc.where("series = 'total'").collect()
-    assert len(totals) == 12
     an = models.invoice_amount_anomalies(cur, src["products"])
     share = an.where("is_anomaly").count() / an.count()
     assert 0 <= share < 0.2
