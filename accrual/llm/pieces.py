@@ -192,35 +192,38 @@ def encode(docs: DataFrame, model: bytes, chunk: int = 1 << 16, doc_id: str = "d
     """
     margin = encoder(model).longest
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = encoder(model)
+        for batch in slices(batches, "text", 8 << 20):
+            ids = [tool.whole(tool.model.normalize(t or "")) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.zeros(len(ids), np.int32)),
+                                              pa.array(ids, pa.binary())], names=["doc_id", "part", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(model)
         for batch in slices(batches, "text", 8 << 20):
             owner, rows = [], []
             for row, value in enumerate(batch.column(1)):
-                line = tool.model.normalize(value.as_py() or "")
+                line = tool.model.normalize(value.as_py())
                 version = xxhash.xxh3_64_intdigest(line.encode()) >> 1
-                if len(line) <= chunk:
-                    owner.append(row)
-                    rows.append((version, 0, 1, None, 0, 0, tool.whole(line)))
-                    continue
                 places = [*range(0, len(line), chunk), len(line)]
                 for part, (a, b) in enumerate(zip(places, places[1:])):
                     low = max(0, a - margin)
                     owner.append(row)
-                    rows.append((version, part, len(places) - 1, line[low:b + margin], a - low, b - low, None))
-            columns = [*zip(*rows)] or [()] * 7
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.binary())
+                    rows.append((version, part, line[low:b + margin], a - low, b - low))
+            columns = [*zip(*rows)] or [()] * 5
+            kinds = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), *map(pa.array, columns, kinds)],
-                names=["doc_id", "version", "part", "parts", "line", "start", "stop", "ids"])
+                names=["doc_id", "version", "part", "line", "start", "stop"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    parts = stored(rows.mapInArrow(cut, f"doc_id {kind}, version bigint, part int, parts int, line string, "
-                                        "start int, stop int, ids binary"), "pieces")
-    done = parts.where("parts = 1").select("doc_id", "part", "ids")
-    open_parts = parts.where("parts > 1")
-    return done.union(_joined(open_parts, model, kind))
+    long = F.coalesce(F.length("text"), F.lit(0)) > chunk
+    parts = stored(rows.where(long).mapInArrow(
+        cut, f"doc_id {kind}, version bigint, part int, line string, start int, stop int"), "pieces")
+    return (rows.where(~long).mapInArrow(whole, f"doc_id {kind}, part int, ids binary")
+            .union(_joined(parts, model, kind)))
 
 
 def _joined(parts: DataFrame, model: bytes, kind: str) -> DataFrame:
