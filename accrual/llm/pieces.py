@@ -31,9 +31,16 @@ from accrual.session import stored
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+#: The same, but also ending after Latin letters, for models without pieces that go on from there.
+LATIN = "A-Za-zÀ-ɏ"
+LATIN_WORD = re.compile(f"{BLANK}*[^{BLANK}{LATIN}]*[{LATIN}]+|{BLANK}*[^{BLANK}{LATIN}]+|{BLANK}+")
 #: Entries that a task remembers of each kind before it starts afresh.
 REMEMBERED = 500_000
 
+#: Words up to this length are merged directly, where they lie whole in a chunk.
+LONGEST_WORD = 64
+NO_PIECE = float("-inf")
+
 Edge = tuple[int, int]
 Matrix = set[tuple[Edge, Edge]]
 
@@ -49,20 +56,23 @@ class PieceEncoder:
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
-        #: Neighbouring characters that some piece holds; between any others pieces always end.
-        self.inside = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        goes_on = re.compile(f"[{LATIN}][^{LATIN}]")
+        self.split = (WORD if any(map(goes_on.search, self.ids)) else LATIN_WORD).findall
         self.fitting: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Plain byte-pair merging of a short text."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(((self.scores.get(a + b, -np.inf), -i)
-                             for i, (a, b) in enumerate(zip(parts, parts[1:]))))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        found = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while found and (best := max(found)) != NO_PIECE:
+            at = found.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del found[at]
+            if at:
+                found[at - 1] = score(parts[at - 1] + parts[at], NO_PIECE)
+            if at < len(found):
+                found[at] = score(parts[at] + parts[at + 1], NO_PIECE)
         return parts
 
     def fits(self, left: str, right: str) -> bool:
@@ -78,12 +88,14 @@ class PieceEncoder:
     def reach(self, text: str, start: int, before: str, stop: int) -> dict[int, str]:
         """The last piece up to each place that a path from ``start``, after ``before``, reaches."""
         last = {start: before}
+        known, scores, longest = self.fitting.get, self.scores, self.longest
         for end in range(start + 1, stop + 1):
-            for at in range(max(start, end - self.longest), end):
-                piece = text[at:end]
-                if at in last and (end - at == 1 or piece in self.scores) and self.fits(last[at], piece):
-                    last[end] = piece
-                    break
+            for at in range(start if end - start < longest else end - longest, end):
+                if at in last and ((piece := text[at:end]) in scores or end - at == 1):
+                    fits = known((last[at], piece))
+                    if fits or fits is None and self.fits(last[at], piece):
+                        last[end] = piece
+                        break
         return last
 
     def trace(self, text: str, start: int, before: str, stop: int) -> bytes:
@@ -104,14 +116,16 @@ class PieceEncoder:
         if found is None:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
-            found = self.trace(word, 0, "", len(word))
-            if len(word) < 64:
-                self.words[word] = found
+            if len(word) > LONGEST_WORD:
+                return self.trace(word, 0, "", len(word))
+            # no edge falls into this word, and merging a short one is quicker than its path
+            found = np.array([i for part in self.merged(word) for i in self.id_of(part)], "<i4").tobytes()
+            self.words[word] = found
         return found
 
     def whole(self, text: str) -> bytes:
-        """The ids of a text whose ends are ends of pieces; words never share a piece."""
-        return b"".join(map(self.word, WORD.findall(text)))
+        """The ids of a text whose ends are ends of pieces; units that never share a piece are done one by one."""
+        return b"".join(map(self.word, self.split(text)))
 
     def breaks(self, text: str, start: int, stop: int) -> Iterator[int]:
         """The places after ``start`` and before ``stop`` where a word begins."""
