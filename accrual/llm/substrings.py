@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,7 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     false the first row of each pair of keys where other rows share only ``one``. Holds one
     row besides the batch at hand.
     """
-    names = ["doc_id", "version", "first", "count", "settled"]
+    names = ["doc_id", "version", "first", "count", "settled"]  # rows settled before pass through
     last: tuple | None = None  # keys and place of the first row of the current pair of keys
     waiting: pa.RecordBatch | None = None
 
@@ -85,6 +86,10 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                            pa.array(np.full(batch.num_rows, settled))], names=names)
 
     for batch in batches:
+        known = batch.column("settled")
+        if known.true_count:
+            yield rows(batch.filter(known), True)
+            batch = batch.filter(pc.invert(known))
         if not batch.num_rows:
             continue
         one, two, place = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("one", "two", "place"))
@@ -112,13 +117,34 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _matched(rows: DataFrame) -> DataFrame:
     """Bring equal keys together in reading order and tell which rows repeat earlier ones."""
     fields = {f.name: f.dataType.simpleString() for f in rows.schema}
-    order = ["one", "two", "doc_id", "version", "first"]
+    order = ["settled", "one", "two", "doc_id", "version", "first"]
     placed = rows.withColumn("place", F.xxhash64("doc_id", "version", "first"))
-    return (placed.repartition("one").sortWithinPartitions(*order)
+    # settled rows need no company and go anywhere, so a frequent passage fills no single task
+    return (placed.repartition(F.when(F.col("settled"), F.col("place")).otherwise(F.col("one")))
+            .sortWithinPartitions(*order)
             .mapInArrow(repeats, f"doc_id {fields['doc_id']}, version int, first int, count int, "
                                  "settled boolean"))
 
 
+def _reading_rank(batch: pa.RecordBatch) -> np.ndarray:
+    """The place of each document of a batch in reading order; equal ones share a place."""
+    keys = [(doc is not None, doc, version) for doc, version in
+            zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist())]
+    place = {key: i for i, key in enumerate(sorted(set(keys)))}
+    return np.array([place[key] for key in keys], np.int64)
+
+
+def _later(rank: np.ndarray, one: np.ndarray, two: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which rows repeat an earlier row of the same batch, so that they need no further search."""
+    order = np.lexsort((first, rank, two, one))
+    one, two = one[order], two[order]
+    new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])[:len(order)]
+    origin = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = np.empty(len(order), bool)
+    later[order] = (rank[order] != rank[origin]) | (first[order] != first[origin])
+    return later
+
+
 def _per_document(source: DataFrame, extract: Callable[..., tuple[np.ndarray, ...]],
                   *given: str) -> DataFrame:
     """Apply ``extract(words, *given)`` to every text; one row per element of its arrays."""
@@ -128,12 +154,15 @@ def _per_document(source: DataFrame, extract: Callable[..., tuple[np.ndarray, ..
                      for t, *more in zip(batch.column("text"), *(batch.column(n) for n in given))]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             columns = [np.concatenate(c) for c in zip(*found)]
+            rank = _reading_rank(batch)[owner.to_numpy()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(owner), batch.column("version").take(owner),
-                 *map(pa.array, columns)], names=["doc_id", "version", "one", "two", "first", "count"])
+                 *map(pa.array, columns), pa.array(_later(rank, *columns[:3]))],
+                names=["doc_id", "version", "one", "two", "first", "count", "settled"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(run, f"doc_id {kind}, version int, one bigint, two bigint, first int, count int")
+    return source.mapInArrow(run, f"doc_id {kind}, version int, one bigint, two bigint, first int, count int, "
+                                 "settled boolean")
 
 
 def repeated_windows(docs: DataFrame, length: int, gram: int) -> DataFrame:
