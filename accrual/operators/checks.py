@@ -332,3 +332,21 @@ def mart_test_names() -> list[tuple[str, str, str | None]]:
     names = [(f"not_null__{m}__{c}", m, c) for m, c in NOT_NULL_MART]
     names.append(("assert_amortization_reconciles", "mart_mrr_by_use_case", None))
     return names
+
+
+#: Declared grain of the stored tables.
+GRAINS = {"int_invoice_amortized": ["month", "invoice_id"],
+          "mart_mrr_by_use_case": ["month", "use_case", "country"]}
+
+
+def repeated_combinations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Combinations of ``columns`` on more than one row, with ``n_records``; NULL equals NULL."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_records")).where("n_records > 1")
+
+
+def check_unique_combinations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the slice table and the mart that repeat their declared grain."""
+    found = [repeated_combinations(tables[model], grain).withColumn("model", F.lit(model))
+             for model, grain in GRAINS.items()]
+    return found[0].unionByName(found[1], allowMissingColumns=True).select(
+        "model", "month", "invoice_id", "use_case", "country", "n_records")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from accrual.functions.dates import month_of, months_between_inclusive, usable_period
 from accrual.functions.money import prorate, round_cents
+from accrual.operators.enrich import subscription_use_case
 
 START, END = "billing_start_date", "billing_end_date"
 
@@ -124,43 +125,72 @@ def overlapping_billing_periods(current: DataFrame) -> DataFrame:
 def credit_note_matching(current: DataFrame) -> DataFrame:
     """Each credit note with the positive invoice whose period contains its own.
 
-    Candidates share the subscription and satisfy ``invoice start <= credit
-    start`` and ``credit end <= invoice end``. Such an invoice always shares a
-    calendar month with the credit note: it covers the credit's first day, or,
-    for a credit note with reversed dates, it meets the span between them. So
-    candidates are found by pairing on (subscription, month) rather than on the
-    subscription alone; among them the latest start wins, ties to the greatest
-    invoice id. Credit notes without a candidate keep NULL originals.
+    The invoice must share the subscription, start on or before the credit note and end
+    on or after it; the latest start wins, ties to the greatest invoice id. Both sides are
+    reduced to one row per subscription and period first, so the pairs compared are bounded
+    by the calendar and not by the invoices a subscription has. Credit notes without such
+    an invoice keep NULL originals.
     """
+    period = ["subscription_id", START, END]
+    dated = current.dropna(subset=period)
     credits = current.where(F.col("amount_usd") < 0).select(
-        F.col("invoice_id").alias("credit_invoice_id"), "subscription_id",
-        F.col("amount_usd").alias("credit_amount"),
-        F.col(START).alias("c_start"), F.col(END).alias("c_end"))
-    cs, ce = F.col("c_start"), F.col("c_end")
-    probe_months = F.when(ce >= cs, F.array(month_of(cs))).otherwise(
-        F.sequence(month_of(ce), month_of(cs), F.expr("INTERVAL 1 MONTH")))
-    probe = (credits.where(F.col("subscription_id").isNotNull() & cs.isNotNull() & ce.isNotNull())
-             .withColumn("bucket", F.explode(probe_months)))
-    os_, oe = F.col(START), F.col(END)
-    hull = F.sequence(month_of(F.least(os_, oe)), month_of(F.greatest(os_, oe)),
-                      F.expr("INTERVAL 1 MONTH"))
-    originals = (current.where((F.col("amount_usd") > 0) & F.col("subscription_id").isNotNull()
-                               & os_.isNotNull() & oe.isNotNull())
-                 .select("subscription_id", F.explode(hull).alias("bucket"),
-                         F.col("invoice_id").alias("o_id"), F.col("amount_usd").alias("o_amount"),
-                         os_.alias("o_start"), oe.alias("o_end")))
-    cands = (probe.join(originals, ["subscription_id", "bucket"])
-             .where((F.col("o_start") <= cs) & (ce <= F.col("o_end"))))
-    best = (cands.groupBy("credit_invoice_id")
-            .agg(F.max(F.struct("o_start", "o_id", "o_amount")).alias("m"))
-            .select("credit_invoice_id", F.col("m.o_id").alias("original_invoice_id"),
-                    F.col("m.o_amount").alias("original_amount")))
-    return (credits.join(best, "credit_invoice_id", "left")
+        F.col("invoice_id").alias("credit_invoice_id"), F.col("amount_usd").alias("credit_amount"), *period)
+    originals = (dated.where(F.col("amount_usd") > 0).groupBy(*period)
+                 .agg(F.max(F.struct("invoice_id", "amount_usd")).alias("invoice")).alias("o"))
+    wanted = dated.where(F.col("amount_usd") < 0).select(*period).distinct().alias("c")
+    inside = ((F.col("o.subscription_id") == F.col("c.subscription_id"))
+              & (F.col(f"o.{START}") <= F.col(f"c.{START}")) & (F.col(f"c.{END}") <= F.col(f"o.{END}")))
+    best = (wanted.join(originals, inside).groupBy(*(F.col(f"c.{name}") for name in period))
+            .agg(F.max(F.struct(f"o.{START}", "o.invoice")).alias("best")))
+    original = F.col("best.invoice.amount_usd")
+    return (credits.join(best, period, "left")
             .select("credit_invoice_id", "subscription_id", "credit_amount",
-                    "original_invoice_id", "original_amount",
-                    F.when(F.col("original_amount") != 0,
-                           -F.col("credit_amount").cast("double")
-                           / F.col("original_amount").cast("double")).alias("credited_share")))
+                    F.col("best.invoice.invoice_id").alias("original_invoice_id"),
+                    original.alias("original_amount"),
+                    F.when(original != 0, -F.col("credit_amount").cast("double") / original.cast("double"))
+                    .alias("credited_share")))
+
+
+def renewal_rate_by_product(current: DataFrame, grace_days: int = 30) -> DataFrame:
+    """Per month and product, the share of billed periods running out that were renewed.
+
+    A period is renewed when its subscription has another that ends later and starts at most
+    ``grace_days`` after this one's end. One running maximum per subscription over the days
+    periods start answers that without pairing them. Months whose renewals may still come
+    are left out.
+    """
+    periods = positive_periods(current)
+    starts = (periods.groupBy("subscription_id", F.col(START).alias("day")).agg(F.max(END).alias("reach")))
+    ends = (periods.groupBy("subscription_id", "product_id", END).agg(F.count(F.lit(1)).alias("periods"))
+            .withColumn("day", F.date_add(END, grace_days)))
+    up_to_day = Window.partitionBy("subscription_id").orderBy("day")  # rows of the same day included
+    known = (ends.unionByName(starts, allowMissingColumns=True)
+             .withColumn("reach", F.max("reach").over(up_to_day)).where(F.col("periods").isNotNull()))
+    last_start = periods.agg(F.max(START)).scalar()
+    renewed = F.sum(F.when(F.col("reach") > F.col(END), F.col("periods")).otherwise(0))
+    return (known.where(F.date_add(F.last_day(END), grace_days) <= last_start)
+            .groupBy(month_of(END).alias("month"), "product_id")
+            .agg(F.sum("periods").alias("periods_ended"), renewed.alias("renewed"))
+            .withColumn("renewal_rate", F.col("renewed") / F.col("periods_ended")))
+
+
+def subscription_survival(current: DataFrame, subscriptions: DataFrame, schools: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival of subscriptions per use case and tenure in calendar months.
+
+    Cancelled subscriptions ended with their last billed month; all others were still
+    running when last seen.
+    """
+    tenure = F.months_between(month_of("last_billed"), month_of("first_billed")).cast("int")
+    known = (subscription_lifetime(current, subscriptions)
+             .join(subscription_use_case(subscriptions, schools), "subscription_id"))
+    counts = (known.groupBy("use_case", tenure.alias("tenure_months"))
+              .agg(F.count(F.lit(1)).alias("subscriptions"), F.count_if(F.col("status") == "cancelled").alias("ended")))
+    by_use_case = Window.partitionBy("use_case")
+    at_risk = F.sum("subscriptions").over(by_use_case.orderBy(F.col("tenure_months").desc()))
+    return (counts.where("tenure_months IS NOT NULL").withColumn("at_risk", at_risk)
+            .withColumn("stay", 1 - F.col("ended") / F.col("at_risk"))
+            .select("use_case", "tenure_months", "at_risk", "ended",
+                    F.product("stay").over(by_use_case.orderBy("tenure_months")).alias("survival")))
 
 
 def stale_active_subscriptions(current: DataFrame, subscriptions: DataFrame,

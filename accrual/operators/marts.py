@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accrual.functions.money import round_cents
+from accrual.functions.dates import month_of, months_between_inclusive, overlap_days, period_days, usable_period
+from accrual.functions.money import prorate, round_cents
 from accrual.operators.amortize import invoice_amortized, monthly_slices
 from accrual.operators.enrich import attach_dimensions, enrich_invoices
+from accrual.sources.schemas import TOTAL_MONEY
 
 MART_KEYS = ["month", "use_case", "country"]
 
@@ -176,3 +178,35 @@ def mrr_by_billing_method_month(current: DataFrame, subscriptions: DataFrame) ->
     return (per_sub.join(methods, "subscription_id", "left")
             .groupBy("month", "billing_method")
             .agg(round_cents(F.sum("_exact")).alias("mrr_usd")))
+
+
+def reconciliation_breakdown(invoices: DataFrame, subscriptions: DataFrame, schools: DataFrame,
+                             customers: DataFrame) -> DataFrame:
+    """Why amortized revenue differs from invoiced revenue, per use case and country.
+
+    Splits the difference into amounts without a full period, amounts with reversed dates
+    and cent rounding. Each invoice is exploded into its months (one row without a month
+    if it has none) and brings its own amount along in the first, so one pass gives both sides.
+    """
+    start, end, month = F.col("billing_start_date"), F.col("billing_end_date"), F.col("month")
+    rows = (attach_dimensions(invoices, subscriptions, schools, customers)
+            .withColumn("month", F.explode_outer(F.when(usable_period(), months_between_inclusive(start, end)))))
+    slice_usd = F.when(month.isNotNull(), prorate("amount_usd", overlap_days(start, end, "month"),
+                                                  period_days(start, end)))
+
+    def amounts(which: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("amount_usd"))), F.lit(0)).cast(TOTAL_MONEY)
+
+    undated = start.isNull() | end.isNull()
+    months = rows.groupBy("use_case", "country", "month").agg(
+        amounts(month.isNull() | (month == month_of(start))).alias("raw_amount"),
+        amounts(undated).alias("missing_period_usd"),
+        amounts(month.isNull() & ~undated).alias("reversed_period_usd"),
+        F.coalesce(round_cents(F.sum(slice_usd)), F.lit(0)).alias("amortized_amount"))
+    parts = ["raw_amount", "amortized_amount", "missing_period_usd", "reversed_period_usd"]
+    totals = months.groupBy("use_case", "country").agg(*(F.sum(p).cast(TOTAL_MONEY).alias(p) for p in parts))
+    diff = F.col("amortized_amount") - F.col("raw_amount")
+    return totals.select(
+        "use_case", "country", "raw_amount", "amortized_amount", diff.cast(TOTAL_MONEY).alias("diff"),
+        "missing_period_usd", "reversed_period_usd",
+        (diff + F.col("missing_period_usd") + F.col("reversed_period_usd")).cast(TOTAL_MONEY).alias("rounding_usd"))

@@ -13,6 +13,8 @@ only the reduced rows are joined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -247,3 +249,35 @@ def billing_method_mismatch(current: DataFrame, subscriptions: DataFrame,
             .where(F.col("billing_method") != F.col("default_billing_method"))
             .select("subscription_id", "customer_id", "billing_method", "default_billing_method",
                     "invoices", "net_amount_usd"))
+
+
+def source_column_profile(sources: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, exact distinct values and extremes of every column of every source.
+
+    Each value is counted once per column before the columns are summed up, so repeated
+    values leave the tasks that read them as one row.
+    """
+    def shown(df: DataFrame, name: str) -> F.Column:
+        if df.schema[name].dataType.typeName() == "timestamp_ntz":
+            return F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.col(name).cast("string")
+
+    def values(table: str, df: DataFrame) -> DataFrame:
+        amounts = {f.name for f in df.schema if f.dataType.typeName() == "decimal"}
+        return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*(
+            F.struct(F.lit(c).alias("column_name"), shown(df, c).alias("value"),
+                     (F.col(c) if c in amounts else F.lit(None)).cast("decimal(18,2)").alias("amount"))
+            for c in df.columns))).alias("v")).select("table_name", "v.*")
+
+    tables = [values(table, df) for table, df in sources.items()]
+    counted = (reduce(DataFrame.unionByName, tables).groupBy("table_name", "column_name", "value", "amount")
+               .agg(F.count(F.lit(1)).alias("rows")))
+
+    def extreme(pick) -> F.Column:
+        return F.coalesce(pick("amount").cast("string"), pick("value"))
+
+    return counted.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+        extreme(F.min).alias("min_value"), extreme(F.max).alias("max_value"))

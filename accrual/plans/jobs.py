@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.operators import (
-    amortize, checks, enrich, graph, intervals, marts, metrics, models, profiling, revenue,
+    amortize, checks, enrich, graph, history, intervals, marts, metrics, models, profiling, revenue,
     sketches,
 )
 from accrual.operators.staging import stage_all
@@ -444,7 +444,7 @@ def invoice_amount_anomalies(spark, source_dir):
 # ----------------------------------------------------------------------- streaming
 
 def _feed(spark, source_dir):
-    return stream.invoice_stream(spark, source_dir, pattern="invoices.parquet")
+    return stream.invoice_stream(spark, f"{source_dir}/invoices.parquet")
 
 
 def stream_invoice_ingest(spark, source_dir):
@@ -475,8 +475,6 @@ def stream_daily_billings(spark, source_dir):
     return stream.daily_billings_table(spark, root)
 
 
-
-
 # ------------------------------------------------------------------ further reports
 
 def mrr_by_subscription_type_month(spark, source_dir):
@@ -493,3 +491,47 @@ def billing_method_mismatch(spark, source_dir):
 def mrr_by_billing_method_month(spark, source_dir):
     s = _src(spark, source_dir)
     return marts.mrr_by_billing_method_month(current_versions(s["invoices"]), s["subscriptions"])
+
+
+def invoice_version_history(spark, source_dir):
+    """The history table, written in full and read back."""
+    root = work_dir(spark, "invoice_version_history")
+    invoices = readers.read_source(spark, source_dir, "invoices")
+    return write_table(history.version_history(invoices), root, "invoice_version_history")
+
+
+def monthly_close_ledger(spark, source_dir):
+    """The ledger table; postings of a close depend only on rows loaded by then."""
+    root = work_dir(spark, "monthly_close_ledger")
+    invoices = readers.read_source(spark, source_dir, "invoices")
+    return write_table(history.close_ledger(invoices), root, "monthly_close_ledger")
+
+
+def deferred_revenue_runoff(spark, source_dir):
+    return history.deferred_runoff(_current(spark, source_dir))
+
+
+def renewal_rate_by_product(spark, source_dir):
+    return intervals.renewal_rate_by_product(_current(spark, source_dir))
+
+
+def subscription_survival(spark, source_dir):
+    s = _src(spark, source_dir)
+    return intervals.subscription_survival(current_versions(s["invoices"]), s["subscriptions"], s["schools"])
+
+
+def reconciliation_breakdown(spark, source_dir):
+    s = _src(spark, source_dir)
+    return marts.reconciliation_breakdown(s["invoices"], s["subscriptions"], s["schools"], s["customers"])
+
+
+def check_unique_combinations(spark, source_dir):
+    """Grain checks over the slice table, stored once, and the mart built from it."""
+    root = work_dir(spark, "check_unique_combinations")
+    slices = write_table(_slices(_src(spark, source_dir)), root, build.SLICES_TABLE)
+    return checks.check_unique_combinations({
+        build.SLICES_TABLE: slices, build.MART_TABLE: marts.mart_mrr_by_use_case(slices)})
+
+
+def source_column_profile(spark, source_dir):
+    return profiling.source_column_profile(_src(spark, source_dir))

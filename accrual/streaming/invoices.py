@@ -89,7 +89,7 @@ def late_rows(stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Data
 def late_row_alerts(stream: DataFrame, alerts: str, checkpoint: str,
                     dedup_horizon: str | None = None, trigger_once: bool = True) -> StreamingQuery:
     """Append one alert per distinct late (invoice_id, loaded_at) to ``alerts``."""
-    out = late_rows(_distinct_rows(stream, dedup_horizon))
+    out = _distinct_rows(late_rows(stream), dedup_horizon)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("path", alerts).option("checkpointLocation", checkpoint))
     return _start(writer, trigger_once)
@@ -102,13 +102,15 @@ def version_sets(stream: DataFrame) -> DataFrame:
     invoice_id (a handful of versions at most), and each micro-batch emits the
     sets of the invoice_ids it touched. ``current_timestamp()`` is the batch's
     own timestamp, recorded in the offset log, so a replayed batch sees the same
-    value and produces the same sets.
+    value and produces the same sets. It only marks what this batch (``batch``)
+    brought: the order of the timestamps plays no part, so the clock may step back.
     """
     version = F.struct("loaded_at", "arrived", "invoice_date", "billing_start_date",
                        "billing_end_date", "amount_usd")
     return (stream.select(*INVOICES.fieldNames())
             .withColumn("arrived", F.current_timestamp())
-            .groupBy("invoice_id").agg(F.collect_set(version).alias("versions")))
+            .groupBy("invoice_id").agg(F.collect_set(version).alias("versions"))
+            .withColumn("batch", F.current_timestamp()))
 
 
 def changes_of(version_sets_batch: DataFrame) -> DataFrame:
@@ -119,8 +121,7 @@ def changes_of(version_sets_batch: DataFrame) -> DataFrame:
     latest of all. When they differ, the earlier one is retracted (sign -1) and
     the new one added (+1); a re-sent copy or an older version changes nothing.
     """
-    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    before = F.array_max(F.filter("versions", lambda v: v["arrived"] < now))
+    before = F.array_max(F.filter("versions", lambda v: v["arrived"] != F.col("batch")))
     after = F.array_max("versions")
     changed = before.isNull() | (before["loaded_at"] < after["loaded_at"])
 
@@ -143,6 +144,8 @@ def _already_applied(spark: SparkSession, root: str, name: str, batch_id: int) -
 
 MONTHLY_TABLE = "stream_mrr_by_month_exact"
 DAILY_TABLE = "stream_daily_billings_exact"
+#: One digit less than the most Spark holds, so that a sum of two keeps all its decimals.
+ADDEND = "decimal(37,11)"
 
 
 def _apply_monthly(changes: DataFrame, batch_id: int, root: str) -> None:
@@ -164,7 +167,7 @@ def _apply_monthly(changes: DataFrame, batch_id: int, root: str) -> None:
         old = read_table(spark, root, MONTHLY_TABLE)
         merged = (old.join(delta, "month", "full_outer")
                   .select("month",
-                          (F.coalesce("exact", F.lit(0)) + F.coalesce("d_exact", F.lit(0)))
+                          (F.coalesce("exact", F.lit(0)).cast(ADDEND) + F.coalesce("d_exact", F.lit(0)).cast(ADDEND))
                           .cast("decimal(38,11)").alias("exact"),
                           (F.coalesce("slices", F.lit(0)) + F.coalesce("d_slices", F.lit(0)))
                           .cast("long").alias("slices")))
