@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrual.functions.dates import month_of, months_between_inclusive, usable_period
+from accrual.functions.dates import (
+    month_of, months_between_inclusive, overlap_days, period_days, usable_period,
+)
 from accrual.functions.money import prorate, round_cents
 from accrual.operators.enrich import subscription_use_case
 
@@ -212,15 +214,11 @@ def churned_subscriptions_by_month(current: DataFrame, subscriptions: DataFrame)
     last = positive.groupBy("subscription_id").agg(month_of(F.max(END)).alias("churn_month"))
     cancelled = subscriptions.where(F.col("status") == "cancelled").select("subscription_id")
     churned = last.join(cancelled, "subscription_id", "left_semi")
-    slices = (current.where(F.col("subscription_id").isNotNull() & usable_period(START, END))
-              .withColumn("month", F.explode(months_between_inclusive(START, END))))
-    days = (F.datediff(F.least(F.col(END), F.last_day("month")),
-                       F.greatest(F.col(START), F.col("month"))) + 1)
-    per_month = (slices.withColumn("mrr", prorate("amount_usd", days,
-                                                  F.datediff(END, START) + 1))
-                 .groupBy("subscription_id", "month").agg(F.sum("mrr").alias("mrr")))
-    lost = churned.join(per_month.withColumnRenamed("month", "churn_month"),
-                        ["subscription_id", "churn_month"], "left")
+    # only the one month that counts is sliced, for the invoices that cover it
+    covering = (current.where(usable_period(START, END)).join(churned, "subscription_id")
+                .where((F.col(START) <= F.last_day("churn_month")) & (F.col(END) >= F.col("churn_month"))))
+    slice_usd = prorate("amount_usd", overlap_days(START, END, "churn_month"), period_days(START, END))
+    lost = covering.groupBy("subscription_id", "churn_month").agg(F.sum(slice_usd).alias("mrr"))
     return (lost.groupBy("churn_month")
             .agg(F.count(F.lit(1)).alias("churned_subscriptions"),
                  round_cents(F.coalesce(F.sum("mrr"), F.lit(0))).alias("lost_mrr")))

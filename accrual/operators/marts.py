@@ -15,7 +15,7 @@ from accrual.functions.dates import month_of, months_between_inclusive, overlap_
 from accrual.functions.money import prorate, round_cents
 from accrual.operators.amortize import invoice_amortized, monthly_slices
 from accrual.operators.enrich import attach_dimensions, enrich_invoices
-from accrual.sources.schemas import TOTAL_MONEY
+from accrual.sources.schemas import SLICE_MONEY, TOTAL_MONEY
 
 MART_KEYS = ["month", "use_case", "country"]
 
@@ -41,7 +41,8 @@ def mrr_rollup(slices: DataFrame) -> DataFrame:
     real NULL use case apart from a subtotal row. Every subtotal rounds the exact
     sum of its slices, never a sum of rounded rows.
     """
-    rolled = (slices.rollup(*MART_KEYS)
+    groups = slices.groupBy(*MART_KEYS).agg(F.sum("mrr_usd").cast(SLICE_MONEY).alias("mrr_usd"))
+    rolled = (groups.rollup(*MART_KEYS)
               .agg(F.sum("mrr_usd").alias("_exact"), F.grouping_id().alias("_gid")))
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
              .when(F.col("_gid") == 3, 1).otherwise(0))

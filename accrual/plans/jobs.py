@@ -175,11 +175,7 @@ def quarantine_invalid_invoices(spark, source_dir):
     """Writes the quarantine and the valid current invoices; returns the quarantine."""
     s = _src(spark, source_dir)
     root = work_dir(spark, "quarantine_invalid_invoices")
-    quarantined, valid = build.quarantine_invalid_invoices(
-        current_versions(s["invoices"]), s["customers"], s["subscriptions"], s["products"])
-    stored = write_table(quarantined, root, build.QUARANTINE_TABLE)
-    write_table(valid, root, build.VALID_TABLE)
-    return stored
+    return build.write_quarantine(s, root)[build.QUARANTINE_TABLE]
 
 
 def invoice_latest_version(spark, source_dir):
@@ -417,7 +413,7 @@ def approx_heavy_hitter_customers(spark, source_dir):
 
 
 def sampled_mrr_estimate(spark, source_dir):
-    return models.sampled_mrr_estimate(_current(spark, source_dir))
+    return models.sampled_mrr_estimate(readers.read_source(spark, source_dir, "invoices"))
 
 
 def mrr_forecast(spark, source_dir):
@@ -427,8 +423,8 @@ def mrr_forecast(spark, source_dir):
 
 def churn_propensity(spark, source_dir):
     s = _src(spark, source_dir)
-    return models.churn_propensity(current_versions(s["invoices"]), s["subscriptions"],
-                                   s["schools"], s["products"])
+    return models.churn_propensity(s["invoices"], s["subscriptions"], s["schools"], s["products"],
+                                   s["customers"])
 
 
 def customer_segmentation(spark, source_dir):

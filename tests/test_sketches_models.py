@@ -64,14 +64,14 @@ def test_heavy_hitters_complete_and_accurate(src):
 
 
 def test_churn_model_beats_chance_on_held_out(src):
-    cur = current_versions(src["invoices"])
-    feats = models.subscription_features(cur, src["subscriptions"], src["schools"], src["products"])
-    data = models.churn_training_set(feats)
-    train, test = data.randomSplit([0.7, 0.3], seed=17)
+    tables = [src[t] for t in ("invoices", "subscriptions", "schools", "products", "customers")]
+    past = F.add_months(models.newest_start(src["invoices"]), -12)
+    train, test = models.churn_training_set(models.subscription_features(*tables, past)).randomSplit([0.7, 0.3], seed=17)
     model = models.churn_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.6
-    scored = models.churn_propensity(cur, src["subscriptions"], src["schools"], src["products"])
+    scored = models.churn_propensity(*tables)
+    assert scored.count() == src["subscriptions"].where("status = 'active'").count()
     assert scored.where("churn_probability < 0 or churn_probability > 1").count() == 0
 
 
