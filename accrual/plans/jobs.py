@@ -2,9 +2,9 @@
 
 Each job reads the five raw sources from ``source_dir`` (one Parquet file per
 source, named after it) and returns its result as a DataFrame without
-collecting it. Jobs that store tables write them below the session's shared
-checkpoint folder (``spark.checkpoint.dir``), in a fresh folder per run, and
-return what they stored read back.
+collecting it. Jobs that store tables replace them in ``target`` and return what
+they stored read back. By default that is a lasting folder per source folder, below
+the session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 Dates that parameterize a report (snapshot month, load cutoffs) are keyword
 arguments with the defaults the reports are specified with.
@@ -16,17 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.operators import (
-    amortize, checks, enrich, graph, history, intervals, marts, metrics, models, profiling, revenue,
-    sketches,
+    amortize, checks, conform, enrich, graph, history, intervals, lifetime, marts, metrics, models, profiling,
+    revenue, sketches,
 )
 from accrual.operators.staging import stage_all
 from accrual.operators.versions import current_versions
 from accrual.plans import build
-from accrual.session import work_dir
+from accrual.session import stored, table_dir, work_dir
 from accrual.sources import readers
-from accrual.sources.schemas import INVOICES
-from accrual.sources.tables import write_table
+from accrual.sources.schemas import INVOICES, MART, SOURCES
+from accrual.sources.tables import read_table, write_table
 from accrual.streaming import invoices as stream
+from accrual.streaming import renewals
+
+#: Folder of the slice table and the mart, shared by the jobs that build them.
+MRR = "mrr"
 
 
 def _src(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -70,15 +74,15 @@ def month_spine(spark, source_dir):
     return amortize.month_spine(readers.read_source(spark, source_dir, "invoices"))
 
 
-def invoice_amortized(spark, source_dir):
+def invoice_amortized(spark, source_dir, target: str | None = None):
     """The slice table, written in full to a stored table and read back."""
-    root = work_dir(spark, "invoice_amortized")
+    root = target or table_dir(spark, source_dir, MRR)
     return write_table(_slices(_sliced(spark, source_dir)), root, build.SLICES_TABLE)
 
 
-def mart_mrr_by_use_case(spark, source_dir):
+def mart_mrr_by_use_case(spark, source_dir, target: str | None = None):
     """The flagship mart, written in full to a stored table and read back in order."""
-    root = work_dir(spark, "mart_mrr_by_use_case")
+    root = target or table_dir(spark, source_dir, MRR)
     stored = write_table(_mart(_sliced(spark, source_dir)), root, build.MART_TABLE)
     return stored.orderBy(*[F.col(k).asc_nulls_last() for k in marts.MART_KEYS])
 
@@ -118,9 +122,9 @@ def check_reconciles_strict(spark, source_dir):
     return checks.check_reconciles_strict(marts.amortized_totals(_mart(s)), _raw(s))
 
 
-def check_mart_grain_unique(spark, source_dir):
+def check_mart_grain_unique(spark, source_dir, target: str | None = None):
     """Grain check over the mart the build stored."""
-    root = work_dir(spark, "check_mart_grain_unique")
+    root = target or table_dir(spark, source_dir, MRR)
     stored = build.full_refresh(_sliced(spark, source_dir), root)
     return checks.check_mart_grain_unique(stored)
 
@@ -158,29 +162,52 @@ def data_tests(spark, source_dir):
 
 # ------------------------------------------------------------------------- builds
 
-def mrr_build(spark, source_dir):
-    return build.mrr_build(_sliced(spark, source_dir), work_dir(spark, "mrr_build"))
+def mrr_build(spark, source_dir, target: str | None = None):
+    return build.mrr_build(_sliced(spark, source_dir), target or table_dir(spark, source_dir, MRR))
 
 
-def mrr_build_quarantine(spark, source_dir):
-    return build.build_quarantine(_src(spark, source_dir), work_dir(spark, "mrr_build_quarantine"))
+def mrr_build_quarantine(spark, source_dir, target: str | None = None):
+    return build.build_quarantine(_src(spark, source_dir), target or table_dir(spark, source_dir, "valid_mrr"))
 
 
-def mrr_full_refresh_restart(spark, source_dir):
+def mrr_full_refresh_restart(spark, source_dir, target: str | None = None):
     """Full rebuild of slices and mart; returns the stored mart."""
-    return build.full_refresh(_sliced(spark, source_dir), work_dir(spark, "mrr_full_refresh"))
+    return build.full_refresh(_sliced(spark, source_dir), target or table_dir(spark, source_dir, MRR))
+
+
+def mrr_build_from_csv(spark, source_dir, target: str | None = None):
+    """Build slices and mart from a folder of CSV seeds; returns the stored mart, read by name.
+
+    Seed lines end with CRLF. Every seed is read whole before anything is replaced, so a value that does not fit its
+    type leaves the stored tables as they were.
+    """
+    root = target or table_dir(spark, source_dir, MRR)
+    seeds = {name: stored(readers.load_seed(spark, f"{source_dir}/{name}.csv", schema, "\r\n"), f"seed-{name}")
+             for name, schema in SOURCES.items()}
+    build.full_refresh(seeds, root)
+    return read_table(spark, root, build.MART_TABLE, MART)
+
+
+def conform_dimension_values(spark, source_dir, target: str | None = None):
+    """Store four dimensions with standard spellings; returns the spellings found."""
+    root = target or table_dir(spark, source_dir, "conformed")
+    s = _src(spark, source_dir)
+    spellings = write_table(conform.standard_values(s), root, "standard_values")
+    for name in conform.DIMENSIONS:
+        write_table(conform.conformed(s[name], name, spellings), root, name)
+    return spellings
 
 
-def quarantine_invalid_invoices(spark, source_dir):
+def quarantine_invalid_invoices(spark, source_dir, target: str | None = None):
     """Writes the quarantine and the valid current invoices; returns the quarantine."""
     s = _src(spark, source_dir)
-    root = work_dir(spark, "quarantine_invalid_invoices")
+    root = target or table_dir(spark, source_dir, "valid_invoices")
     return build.write_quarantine(s, root)[build.QUARANTINE_TABLE]
 
 
-def invoice_latest_version(spark, source_dir):
+def invoice_latest_version(spark, source_dir, target: str | None = None):
     """Merge every loaded row into the stored current-invoice table; returns it."""
-    root = work_dir(spark, "invoice_latest_version")
+    root = target or table_dir(spark, source_dir, "current_invoices")
     return build.merge_invoices(root, readers.read_source(spark, source_dir, "invoices"))
 
 
@@ -427,6 +454,12 @@ def churn_propensity(spark, source_dir):
                                    s["customers"])
 
 
+def customer_lifetime_value(spark, source_dir):
+    s = _src(spark, source_dir)
+    return lifetime.customer_lifetime_value(s["invoices"], s["subscriptions"], s["schools"], s["products"],
+                                            s["customers"])
+
+
 def customer_segmentation(spark, source_dir):
     s = _src(spark, source_dir)
     return models.customer_segmentation(current_versions(s["invoices"]), s["products"])
@@ -471,6 +504,12 @@ def stream_daily_billings(spark, source_dir):
     return stream.daily_billings_table(spark, root)
 
 
+def stream_missed_renewal_alerts(spark, source_dir):
+    root = work_dir(spark, "stream_missed_renewal_alerts")
+    renewals.missed_renewal_alerts(_feed(spark, source_dir), root, f"{root}/_checkpoint").awaitTermination()
+    return renewals.alert_table(spark, root)
+
+
 # ------------------------------------------------------------------ further reports
 
 def mrr_by_subscription_type_month(spark, source_dir):
@@ -489,16 +528,16 @@ def mrr_by_billing_method_month(spark, source_dir):
     return marts.mrr_by_billing_method_month(current_versions(s["invoices"]), s["subscriptions"])
 
 
-def invoice_version_history(spark, source_dir):
+def invoice_version_history(spark, source_dir, target: str | None = None):
     """The history table, written in full and read back."""
-    root = work_dir(spark, "invoice_version_history")
+    root = target or table_dir(spark, source_dir, "history")
     invoices = readers.read_source(spark, source_dir, "invoices")
     return write_table(history.version_history(invoices), root, "invoice_version_history")
 
 
-def monthly_close_ledger(spark, source_dir):
+def monthly_close_ledger(spark, source_dir, target: str | None = None):
     """The ledger table; postings of a close depend only on rows loaded by then."""
-    root = work_dir(spark, "monthly_close_ledger")
+    root = target or table_dir(spark, source_dir, "history")
     invoices = readers.read_source(spark, source_dir, "invoices")
     return write_table(history.close_ledger(invoices), root, "monthly_close_ledger")
 

@@ -13,6 +13,7 @@ not read what another machine wrote.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -72,6 +73,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/accrual/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """The lasting folder of the tables that ``purpose`` builds from ``source_dir``.
+
+    Every run over the same sources gets the same folder, so it replaces or extends what an
+    earlier run stored, and later jobs find the tables by name.
+    """
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/accrual/tables/{source}/{purpose}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

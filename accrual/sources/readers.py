@@ -38,14 +38,36 @@ def load_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, location, name) for name in SOURCES}
 
 
-def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A headered CSV seed with a declared schema; malformed values fail the job."""
-    return (spark.read.schema(schema)
+def load_seed(spark: SparkSession, path: str, schema: T.StructType, line_end: str | None = None) -> DataFrame:
+    """A headered CSV seed (a file or a folder of files) with a declared schema.
+
+    Quotes are doubled inside quoted text, which may span lines; an empty field is NULL. A
+    value that does not fit its type fails the job, also an amount with more decimals than
+    declared, which Spark alone would round. Without ``line_end`` any line end is read, and
+    breaks inside quoted text become plain newlines; with it, they stay as they are.
+    """
+    exact = T.DecimalType(38, 18)
+    raw = T.StructType([T.StructField(f.name, exact if isinstance(f.dataType, T.DecimalType) else f.dataType)
+                        for f in schema.fields])
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
+    rows = (reader.schema(raw)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
             .csv(path))
 
+    def declared(field: T.StructField) -> F.Column:
+        value = F.col(field.name)
+        if not isinstance(field.dataType, T.DecimalType):
+            return value
+        fitted = value.cast(field.dataType)
+        misfit = F.raise_error(F.concat(F.lit(f"{field.name} does not fit its type: "), value.cast("string")))
+        return F.when(value.isNull() | (fitted == value), fitted).otherwise(misfit).alias(field.name)
+
+    return rows.select(*map(declared, schema.fields))
+
 
 def check_stored_types(spark: SparkSession, location: str, name: str,
                        schema: T.StructType | None = None) -> None:
