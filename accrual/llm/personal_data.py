@@ -5,7 +5,7 @@ only those can leave a document whose other words still tell whose data it held.
 corpus is asked how much each nearby term reveals: over all documents, how often a term
 occurs, and in how many different passages it stands next to one protected value. A term
 that mostly occurs beside that value, far more often than chance would have it, discloses
-it; in documents that hold the value, such terms are generalised too.
+it, so such terms are generalised too, also in documents that do not hold the value.
 """
 
 from __future__ import annotations
@@ -151,7 +151,8 @@ def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, suppo
     mentions = found.select("doc_id", "version", F.explode("beside").alias("m")).select("doc_id", "version", "m.*")
     telling = stored(disclosing_terms(plain, mentions.select("value", "passage"), share, bits, support,
                                       least_letters), "personal")
-    wanted = (mentions.join(telling, "value").groupBy("doc_id", "version")
+    words = plain.select("doc_id", "version", F.explode(_terms(F.col("text"), least_letters)).alias("term"))
+    wanted = (words.join(telling.select("term").distinct(), "term").groupBy("doc_id", "version")
               .agg(F.collect_set("term").alias("terms"))
               .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))

@@ -63,5 +63,14 @@ def test_terms_that_give_a_value_away_are_generalised(spark):
     assert sum("call <term> at <email> " in (r.text or "") for r in cleaned) == 9
 
 
+def test_disclosing_terms_go_from_documents_without_the_value(spark):
+    rows = [(i, f"ask Zanthippe{i % 2 * ' please'} at zan@mail.example about {'abcdefgh'[i] * 5}", "") for i in range(8)]
+    rows += [(50, "a letter to zanthippe", "")]
+    rows += [(100 + i, "ask someone at home about a letter to nobody please", "") for i in range(3000)]
+    cleaned = {r.doc_id: r.text for r in sanitised(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned[50] == "a letter to <term>"
+    assert cleaned[100] == rows[-1][1]
+
+
 def test_empty_table(spark):
     assert sanitised(spark.createDataFrame([], SCHEMA)).count() == 0
