@@ -2,10 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Removing
 only those can leave a document whose other words still tell whose data it held. So the
-corpus is asked how much each nearby term reveals: over all documents, how often a term
-occurs, and in how many different passages it stands next to one protected value. A term
-that mostly occurs beside that value, far more often than chance would have it, discloses
-it, so such terms are generalised too, also in documents that do not hold the value.
+corpus is asked how much each term reveals: over all documents, how often a term occurs,
+and in how many different texts it stands together with one protected value. A term that
+mostly occurs with that value, far more often than chance would have it, discloses it, so such terms are generalised too, also in documents that do not hold the value.
 """
 
 from __future__ import annotations
@@ -95,65 +94,68 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(_spans(text, kind, rank) for rank, kind in enumerate(PATTERNS))))
 
 
-def _terms(text: Column, least: int) -> Column:
-    """The distinct lower-case words of at least ``least`` letters."""
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    return F.array_distinct(F.filter(words, lambda word: F.length(word) >= least))
+def _terms(text: Column) -> Column:
+    """The distinct lower-case words."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != ""))
 
 
-def disclosing_terms(docs: DataFrame, mentions: DataFrame, share: float, bits: float, support: int,
-                     least_letters: int) -> DataFrame:
-    """``value, term``: terms that give a protected value away.
+def disclosing_terms(texts: DataFrame, share: float, bits: float, support: int) -> DataFrame:
+    """``term, elsewhere``: terms that give a protected value away.
 
-    ``mentions`` has a ``value`` and the ``passage`` around it. A term counts when it stands
-    beside the value in at least ``support`` different passages, these make up at least
-    ``share`` of all documents with the term, and seeing the term makes the value ``bits``
-    bits likelier than it is in any document.
+    ``texts`` has a ``key`` that equal texts share, and the distinct ``values`` and ``terms``
+    of each. A term counts when it stands in at least ``support`` different texts with one
+    value, these make up at least ``share`` of all documents with the term, and seeing the
+    term makes the value ``bits`` bits likelier than it is in any document. ``elsewhere``
+    tells whether the term also stands in texts without any value.
     """
-    beside = (mentions.distinct()
-              .select("value", F.explode(_terms(F.col("passage"), least_letters)).alias("term"))
-              .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together"))
-              .where(F.col("together") >= support))
-    spread = (docs.select(F.explode(_terms(F.col("text"), least_letters)).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("documents")))
-    holders = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
+    holds = F.size("values") > 0
+    held = stored(texts.where(holds).dropDuplicates(["key"]), "personal")
+    total = texts.agg(F.count(F.lit(1)).alias("total"))
+    # one value cannot reach a share that all values together miss
+    spread = (texts.select(F.explode("terms").alias("term"), holds.alias("holds")).groupBy("term")
+              .agg(F.count(F.lit(1)).alias("documents"), F.count_if("holds").alias("held"))
+              .where(F.col("held") / F.col("documents") >= share))
+    values = held.select("key", F.explode("values").alias("value"))
+    holders = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
+    # values that only one text holds have the same counts there, so one stands for all of them
+    group = F.when(F.col("holders") > 1, F.col("value")).otherwise(F.concat(F.lit("text "), "key"))
+    values = values.join(holders, "value").select("key", "holders", group.alias("value")).distinct()
+    together = (held.select("key", F.explode("terms").alias("term")).join(spread, "term").join(values, "key")
+                .where(F.col("holders") / F.col("documents") >= share)
+                .groupBy("term", "value", "documents", "held", "holders")
+                .agg(F.count(F.lit(1)).alias("together")))
     given = F.col("together") / F.col("documents")
-    return (beside.join(spread, "term").where(given >= share).join(holders, "value")
+    return (together.where((F.col("together") >= support) & (given >= share))
             .join(F.broadcast(total))  # one row
             .where(F.log2(given * F.col("total") / F.col("holders")) >= bits)
-            .select("value", "term"))
+            .select("term", (F.col("held") < F.col("documents")).alias("elsewhere")).distinct())
 
 
 def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, support: int = 5,
-                   least_letters: int = 4, reach: int = 60, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, version, spans``: personal data and disclosing terms of every row of ``docs``.
 
     ``spans`` are ``start, rank, end, kind, value`` by start; terms have kind ``term``.
-    ``reach`` is how many characters on each side of a value count as beside it. ``version``
-    is a hash of the text, which tells rows apart that share a ``doc_id``; rows equal in both
-    appear once. Null texts have no spans. A document with very many matches costs the square
-    of their number in copying small arrays.
+    ``version`` is a hash of the text, which tells rows apart that share a ``doc_id``; rows
+    equal in both appear once. Null texts have no spans. A document with very many matches
+    costs the square of their number in copying small arrays.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.hash(F.col(text)).alias("version"),
                         F.col(text).alias("text"))
-    spans = plain.withColumn("spans", F.coalesce(pattern_spans(F.col("text")), F.array()))
-
-    def passage(span: Column) -> Column:
-        start = F.greatest(span["start"] - reach, F.lit(0))
-        around = F.concat(F.substring(F.col("text"), start + 1, span["start"] - start), F.lit(" "),
-                          F.substring(F.col("text"), span["end"] + 1, F.lit(reach)))
-        return F.struct(span["value"].alias("value"), around.alias("passage"))
-
-    found = stored(spans.select("doc_id", "version", "spans", F.transform("spans", passage).alias("beside")),
-                   "personal")
-    mentions = found.select("doc_id", "version", F.explode("beside").alias("m")).select("doc_id", "version", "m.*")
-    telling = stored(disclosing_terms(plain, mentions.select("value", "passage"), share, bits, support,
-                                      least_letters), "personal")
-    words = plain.select("doc_id", "version", F.explode(_terms(F.col("text"), least_letters)).alias("term"))
-    wanted = (words.join(telling.select("term").distinct(), "term").groupBy("doc_id", "version")
-              .agg(F.collect_set("term").alias("terms"))
+    found = stored(plain.withColumn("spans", F.coalesce(pattern_spans(F.col("text")), F.array()))
+                   .select("doc_id", "version", "spans", F.xxhash64("text").alias("key"),
+                           F.array_distinct(F.transform("spans", lambda span: span["value"])).alias("values"),
+                           _terms(F.col("text")).alias("terms")), "personal")
+    telling = stored(disclosing_terms(found.where("terms IS NOT NULL").select("key", "values", "terms"),
+                                      share, bits, support), "personal")
+
+    def matched(rows: DataFrame, terms: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "version", F.explode("terms").alias("term")).join(terms.select("term"), "term")
+
+    # most telling terms stand only in texts with a value; other texts need a look for the rest
+    words = (matched(found.where(F.size("values") > 0), telling)
+             .union(matched(found.where(F.size("values") == 0), telling.where("elsewhere"))))
+    wanted = (words.groupBy("doc_id", "version").agg(F.collect_set("term").alias("terms"))
               .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     terms = F.transform(_matches(F.col("text"), pattern), lambda match: F.struct(
@@ -162,7 +164,8 @@ def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, suppo
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     extra = (plain.join(stored(wanted, "personal"), same).dropDuplicates(["doc_id", "version"])
              .select("_id", "_version", terms.alias("more")))
-    return (found.dropDuplicates(["doc_id", "version"]).join(extra, same, "left")
+    return (found.select("doc_id", "version", "spans").dropDuplicates(["doc_id", "version"])
+            .join(extra, same, "left")
             .select("doc_id", "version",
                     F.array_sort(F.concat("spans", F.coalesce("more", F.array()))).alias("spans")))
 

@@ -52,7 +52,7 @@ def test_terms_that_give_a_value_away_are_generalised(spark):
     rnd = random.Random(9)
     filler = lambda: " ".join(f"{rnd.choice('abcdef')}{rnd.choice('ghijkl')}word" for _ in range(12))
     rows = [(i, f"{filler()} call Zanthippe at zan@mail.example {filler()}", "") for i in range(8)]
-    rows += [(100 + i, f"{filler()} call someone {filler()}", "") for i in range(3000)]
+    rows += [(100 + i, f"{filler()} call someone at home {filler()}", "") for i in range(3000)]
     rows += [(None, None, ""), (5, rows[5][1], ""), (5, "other text", "")]
     cleaned = sanitised(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(cleaned) == len(rows) and cleaned[0].asDict().keys() == {"doc_id", "text", "spans"}
@@ -72,5 +72,14 @@ def test_disclosing_terms_go_from_documents_without_the_value(spark):
     assert cleaned[100] == rows[-1][1]
 
 
+def test_short_and_distant_names_are_generalised(spark):
+    far = " ask about a letter" * 20
+    rows = [(i, f"Kim writes {far} at kim@mail.example about {'abcdefgh'[i] * 5} {far} 王明", "") for i in range(8)]
+    rows += [(100 + i, f"someone writes at home {far} {'abcdefgh'[i % 8] * 5}", "") for i in range(3000)]
+    cleaned = {r.doc_id: r.text for r in sanitised(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned[2] == f"<term> writes {far} at <email> about ccccc {far} <term>"
+    assert cleaned[100] == rows[8][1]
+
+
 def test_empty_table(spark):
     assert sanitised(spark.createDataFrame([], SCHEMA)).count() == 0
