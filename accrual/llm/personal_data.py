@@ -2,8 +2,8 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Removing
 only those can leave a document whose other words still tell whose data it held. So the
-corpus is asked how much each term reveals: over all documents, how often a term occurs,
-and in how many different texts it stands together with one protected value. A term that
+corpus is asked how much each term reveals: in how many different texts a term occurs,
+and in how many of them it stands together with one protected value. A term that
 mostly occurs with that value, far more often than chance would have it, discloses it, so such terms are generalised too, also in documents that do not hold the value.
 """
 
@@ -104,31 +104,31 @@ def disclosing_terms(texts: DataFrame, share: float, bits: float, support: int)
 
     ``texts`` has a ``key`` that equal texts share, and the distinct ``values`` and ``terms``
     of each. A term counts when it stands in at least ``support`` different texts with one
-    value, these make up at least ``share`` of all documents with the term, and seeing the
-    term makes the value ``bits`` bits likelier than it is in any document. ``elsewhere``
-    tells whether the term also stands in texts without any value.
+    value, these make up at least ``share`` of all texts with the term, and seeing the
+    term makes the value ``bits`` bits likelier than it is in any text. ``elsewhere`` tells
+    whether the term also stands in texts without any value. Copies of a text count once.
     """
     holds = F.size("values") > 0
     held = stored(texts.where(holds).dropDuplicates(["key"]), "personal")
-    total = texts.agg(F.count(F.lit(1)).alias("total"))
+    total = texts.agg(F.count_distinct("key").alias("total"))
     # one value cannot reach a share that all values together miss
-    spread = (texts.select(F.explode("terms").alias("term"), holds.alias("holds")).groupBy("term")
-              .agg(F.count(F.lit(1)).alias("documents"), F.count_if("holds").alias("held"))
-              .where(F.col("held") / F.col("documents") >= share))
+    spread = (texts.dropDuplicates(["key"]).select(F.explode("terms").alias("term"), holds.alias("holds")).groupBy("term")
+              .agg(F.count(F.lit(1)).alias("texts"), F.count_if("holds").alias("held"))
+              .where(F.col("held") / F.col("texts") >= share))
     values = held.select("key", F.explode("values").alias("value"))
     holders = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
     # values that only one text holds have the same counts there, so one stands for all of them
     group = F.when(F.col("holders") > 1, F.col("value")).otherwise(F.concat(F.lit("text "), "key"))
     values = values.join(holders, "value").select("key", "holders", group.alias("value")).distinct()
     together = (held.select("key", F.explode("terms").alias("term")).join(spread, "term").join(values, "key")
-                .where(F.col("holders") / F.col("documents") >= share)
-                .groupBy("term", "value", "documents", "held", "holders")
+                .where(F.col("holders") / F.col("texts") >= share)
+                .groupBy("term", "value", "texts", "held", "holders")
                 .agg(F.count(F.lit(1)).alias("together")))
-    given = F.col("together") / F.col("documents")
+    given = F.col("together") / F.col("texts")
     return (together.where((F.col("together") >= support) & (given >= share))
             .join(F.broadcast(total))  # one row
             .where(F.log2(given * F.col("total") / F.col("holders")) >= bits)
-            .select("term", (F.col("held") < F.col("documents")).alias("elsewhere")).distinct())
+            .select("term", (F.col("held") < F.col("texts")).alias("elsewhere")).distinct())
 
 
 def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, support: int = 5,

@@ -81,5 +81,13 @@ def test_short_and_distant_names_are_generalised(spark):
     assert cleaned[100] == rows[8][1]
 
 
+def test_copies_of_a_text_count_once_on_both_sides(spark):
+    rows = [(10 * i + k, f"ask Zanthippe at zan@mail.example about {'abcde'[i] * 5}", "") for i in range(5) for k in (0, 1)]
+    rows += [(100 + i, f"ask someone at home about {'abcde'[i % 5] * 5} {chr(97 + i % 26)} {chr(97 + i // 26 % 26)} "
+                       f"{chr(97 + i // 676)}", "") for i in range(3000)]
+    cleaned = {r.doc_id: r.text for r in sanitised(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned[0] == cleaned[1] == "ask <term> at <email> about aaaaa"
+
+
 def test_empty_table(spark):
     assert sanitised(spark.createDataFrame([], SCHEMA)).count() == 0
