@@ -99,14 +99,15 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != ""))
 
 
-def disclosing_terms(texts: DataFrame, share: float, bits: float, support: int) -> DataFrame:
+def disclosing_terms(texts: DataFrame, share: float, bits: float) -> DataFrame:
     """``term, elsewhere``: terms that give a protected value away.
 
     ``texts`` has a ``key`` that equal texts share, and the distinct ``values`` and ``terms``
-    of each. A term counts when it stands in at least ``support`` different texts with one
-    value, these make up at least ``share`` of all texts with the term, and seeing the
-    term makes the value ``bits`` bits likelier than it is in any text. ``elsewhere`` tells
-    whether the term also stands in texts without any value. Copies of a text count once.
+    of each. A term counts when at least ``share`` of the texts with it hold one value, and
+    seeing the term makes the value ``bits`` bits likelier than it is in any text. How likely
+    is estimated as if one more text with the term held the value as often as any text does,
+    so a single text is evidence too, but weaker than several. ``elsewhere``
+    tells whether the term also stands in texts without any value. Copies of a text count once.
     """
     holds = F.size("values") > 0
     held = stored(texts.where(holds).dropDuplicates(["key"]), "personal")
@@ -124,15 +125,16 @@ def disclosing_terms(texts: DataFrame, share: float, bits: float, support: int)
                 .where(F.col("holders") / F.col("texts") >= share)
                 .groupBy("term", "value", "texts", "held", "holders")
                 .agg(F.count(F.lit(1)).alias("together")))
-    given = F.col("together") / F.col("texts")
-    return (together.where((F.col("together") >= support) & (given >= share))
+    known = F.col("holders") / F.col("total")
+    given = (F.col("together") + known) / (F.col("texts") + 1)
+    return (together.where(F.col("together") / F.col("texts") >= share)
             .join(F.broadcast(total))  # one row
-            .where(F.log2(given * F.col("total") / F.col("holders")) >= bits)
+            .where(F.log2(given / known) >= bits)
             .select("term", (F.col("held") < F.col("texts")).alias("elsewhere")).distinct())
 
 
-def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, support: int = 5,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, doc_id: str = "doc_id",
+                   text: str = "text") -> DataFrame:
     """``doc_id, version, spans``: personal data and disclosing terms of every row of ``docs``.
 
     ``spans`` are ``start, rank, end, kind, value`` by start; terms have kind ``term``.
@@ -147,7 +149,7 @@ def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, suppo
                            F.array_distinct(F.transform("spans", lambda span: span["value"])).alias("values"),
                            _terms(F.col("text")).alias("terms")), "personal")
     telling = stored(disclosing_terms(found.where("terms IS NOT NULL").select("key", "values", "terms"),
-                                      share, bits, support), "personal")
+                                      share, bits), "personal")
 
     def matched(rows: DataFrame, terms: DataFrame) -> DataFrame:
         return rows.select("doc_id", "version", F.explode("terms").alias("term")).join(terms.select("term"), "term")

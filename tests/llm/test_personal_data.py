@@ -89,5 +89,16 @@ def test_copies_of_a_text_count_once_on_both_sides(spark):
     assert cleaned[0] == cleaned[1] == "ask <term> at <email> about aaaaa"
 
 
+def test_names_beside_values_of_one_or_two_documents_are_generalised(spark):
+    rows = [(0, "ask Zanthippe at zan@mail.example", ""), (1, "ask Kim at kim@mail.example", ""),
+            (2, "someone at home and Kim at kim@mail.example", "")]
+    rows += [(100 + i, f"ask someone at home and {chr(97 + i % 26)} {chr(97 + i // 26 % 26)} {chr(97 + i // 676)}", "")
+             for i in range(3000)]
+    cleaned = {r.doc_id: r.text for r in sanitised(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [cleaned[i] for i in range(3)] == ["ask <term> at <email>", "ask <term> at <email>",
+                                              "someone at home and <term> at <email>"]
+    assert cleaned[100] == rows[3][1]
+
+
 def test_empty_table(spark):
     assert sanitised(spark.createDataFrame([], SCHEMA)).count() == 0
