@@ -69,11 +69,16 @@ def _hashed(classes: DataFrame, tables: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             vectors = batch.column("vector").to_pylist()
-            width = 1 << max(1, (max(map(len, vectors)) - 1).bit_length())
-            x = np.zeros((len(vectors), width))
-            for row, vector in enumerate(vectors):
-                x[row, :len(vector)] = vector
-            own, probes = bucket_keys(x, tables)
+            # the rotation follows from the vector's own length, whatever else is in the batch
+            widths = np.array([1 << max(1, (len(vector) - 1).bit_length()) for vector in vectors])
+            own = np.empty((len(vectors), tables), np.int64)
+            probes = np.empty((len(vectors), 2 * tables), np.int64)
+            for width in np.unique(widths):
+                rows = np.flatnonzero(widths == width)
+                x = np.zeros((len(rows), width))
+                for at, row in enumerate(rows):
+                    x[at, :len(vectors[row])] = vectors[row]
+                own[rows], probes[rows] = bucket_keys(x, tables)
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.tolist(), kind),
                                               pa.array(probes.tolist(), kind)],

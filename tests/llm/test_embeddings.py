@@ -56,6 +56,21 @@ def test_recall_close_to_the_threshold(spark):
     assert sum(got.values()) >= 0.99 * sum(expected.values()) > 1000
 
 
+def test_lengths_may_mix_over_several_batches(spark):
+    rnd = np.random.default_rng(7)
+    base = rnd.normal(size=(100, 64))
+    rows = [(i, v.tolist(), 1, "") for i, v in enumerate(np.concatenate([base, base + 0.001 * rnd.normal(size=base.shape)]))]
+    rows += [(1000 + i, rnd.normal(size=100).tolist(), 1, "") for i in range(10)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        got = {r.vec_id: r.n_links for r in near_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {r[0]: int(r[0] < 1000) for r in rows}
+
+
 def test_rotation_keeps_lengths_and_empty_table(spark):
     x = np.random.default_rng(1).normal(size=(5, 16))
     assert np.allclose(hadamard(hadamard(x)), x)
