@@ -78,17 +78,9 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, most_examples: int = 20_000
-                   ) -> DataFrame:
-    """``doc_id, score`` from 0 to 1 for every row of ``docs``; higher is likelier good.
-
-    ``usable`` tells by ``doc_id`` which rows may teach. Among them, ``labels.quality`` 1
-    marks the trusted good documents and its mean estimates the class prior. At most
-    ``most_examples`` good and as many unlabelled documents are learned from, chosen by a
-    hash of ``doc_id``; every document is scored. Without any good example all scores are
-    0.5. Rows that repeat a ``doc_id`` are scored each; a null text is scored as empty.
-    """
-    seen = stored(shapes(docs), "quality")
+def _model(seen: DataFrame, labels: DataFrame, usable: Column, most_examples: int
+           ) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """What :func:`learn` finds from the ``shapes`` in ``seen``; None without any good example."""
     known = labels.where(usable & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0]
 
@@ -100,20 +92,58 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, most_exam
         return np.array([r[0] for r in picked.collect()], float)
 
     good = examples(seen.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi"))
-    if not len(good):
+    return learn(good, examples(seen.where(usable)), float(prior)) if len(good) else None
+
+
+def _score(x: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    centre, scale, weights = model
+    return logistic(standard(x.astype(float), centre, scale) @ weights)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, most_examples: int = 20_000
+                   ) -> DataFrame:
+    """``doc_id, score`` from 0 to 1 for every row of ``docs``; higher is likelier good.
+
+    ``usable`` tells by ``doc_id`` which rows may teach. Among them, ``labels.quality`` 1
+    marks the trusted good documents and its mean estimates the class prior. At most
+    ``most_examples`` good and as many unlabelled documents are learned from, chosen by a
+    hash of ``doc_id``; every document is scored. Without any good example all scores are
+    0.5. Rows that repeat a ``doc_id`` are scored each; a null text is scored as empty.
+    """
+    seen = stored(shapes(docs), "quality")
+    model = _model(seen, labels, usable, most_examples)
+    if model is None:
         return seen.select("doc_id", F.lit(0.5).alias("score"))
-    centre, scale, weights = learn(good, examples(seen.where(usable)), float(prior))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                found = logistic(standard(x.astype(float), centre, scale) @ weights)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_score(x, model))],
+                                                 names=["doc_id", "score"])
 
     return seen.mapInArrow(score, f"doc_id {seen.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, usable: Column, least: float,
+                   most_examples: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` whose own text scores at least ``least``, as in :func:`quality_scores`.
+
+    Each row is judged where it is read, so missing and repeated ``doc_id`` do not matter.
+    """
+    model = _model(stored(shapes(docs), "quality"), labels, usable, most_examples)
+    if model is None:
+        return docs.where(F.lit(0.5 >= least))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices([batch], "text"):
+                x = np.array([text_shape(value.as_py()) for value in part.column("text")], np.float32)
+                yield part.filter(pa.array(_score(x, model) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(parts: int) -> Column:
     """A fixed part of the documents, from 0, by a hash of ``doc_id``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from accrual.llm.packing import packed_documents
 from accrual.llm.personal_data import sanitised
-from accrual.llm.quality import fold, quality_scores
+from accrual.llm.quality import fold, good_documents
 from accrual.llm.simhash import near_duplicates
 from accrual.llm.substrings import drop_repeats
 from accrual.llm.vocabularies import read_vocabulary
@@ -34,10 +34,9 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score at least 0.7; rows without ``doc_id`` cannot be judged and go."""
+    """Documents whose text scores at least 0.7."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = quality_scores(docs, labels, fold(4) != 2).where("score < 0.7").select("doc_id").distinct()
-    return docs.where("doc_id IS NOT NULL").join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return good_documents(docs, labels, fold(4) != 2, 0.7)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on rows with missing and repeated ids."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_quality_judges_each_row_by_its_own_text(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    kept = corpus_pipeline.quality(spark, docs, source)
+    good = kept.where("doc_id IS NOT NULL AND n_chars > 500").orderBy("doc_id").first()
+    bad = docs.join(kept, "doc_id", "left_anti").select(docs.columns).orderBy("doc_id").first()
+    extra = spark.createDataFrame([(None, *good[1:]), (bad[0], *good[1:]), (None, *bad[1:])], docs.schema)
+    got = corpus_pipeline.quality(spark, docs.union(extra), source)
+    assert [r.text for r in got.where("doc_id IS NULL").collect()] == [good.text]
+    assert [r.text for r in got.where(got.doc_id == bad.doc_id).collect()] == [good.text]
