@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Removing
 only those can leave a document whose other words still tell whose data it held. So the
-corpus is asked how much each term reveals: in how many different texts a term occurs,
-and in how many of them it stands together with one protected value. A term that
-mostly occurs with that value, far more often than chance would have it, discloses it, so such terms are generalised too, also in documents that do not hold the value.
+corpus is asked how much each term reveals: in how many documents a term occurs, and in how
+many of them it stands together with one protected value. A term that mostly occurs with that
+value, far more often than chance would have it, discloses it, so such terms are generalised
+too, also in documents that do not hold the value.
 """
 
 from __future__ import annotations
@@ -99,42 +100,47 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != ""))
 
 
-def disclosing_terms(texts: DataFrame, share: float, bits: float) -> DataFrame:
+def disclosing_terms(docs: DataFrame, held: DataFrame, share: float, gain: float, bits: float) -> DataFrame:
     """``term, elsewhere``: terms that give a protected value away.
 
-    ``texts`` has a ``key`` that equal texts share, and the distinct ``values`` and ``terms``
-    of each. A term counts when at least ``share`` of the texts with it hold one value, and
-    seeing the term makes the value ``bits`` bits likelier than it is in any text. How likely
-    is estimated as if one more text with the term held the value as often as any text does,
-    so a single text is evidence too, but weaker than several. ``elsewhere``
-    tells whether the term also stands in texts without any value. Copies of a text count once.
+    ``held`` has a row for each of ``docs`` with personal data: a ``key`` that equal texts
+    share, and the distinct ``values`` and ``terms``. A term counts when at least ``share`` of
+    the documents with it hold one value, and seeing the term tells at least the part ``gain``
+    of what naming the value would tell. All texts with both must tell ``bits`` bits together,
+    or it may be chance; copies of a text are no further evidence. How likely the value is with
+    the term is estimated as if one more text with the term held the value as often as any
+    document does, so a single text is evidence too, but weaker than several. ``elsewhere``
+    tells whether the term also stands in documents without any value.
     """
-    holds = F.size("values") > 0
-    held = stored(texts.where(holds).dropDuplicates(["key"]), "personal")
-    total = texts.agg(F.count_distinct("key").alias("total"))
+    texts = stored(held.groupBy("key").agg(F.first("values").alias("values"), F.first("terms").alias("terms"),
+                                           F.count(F.lit(1)).alias("copies")), "personal")
+    total = docs.agg(F.count("text").alias("total"))
+    documents = (docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
+                 .agg(F.count(F.lit(1)).alias("documents")))
+    terms = texts.select("key", "copies", F.explode("terms").alias("term"))
     # one value cannot reach a share that all values together miss
-    spread = (texts.dropDuplicates(["key"]).select(F.explode("terms").alias("term"), holds.alias("holds")).groupBy("term")
-              .agg(F.count(F.lit(1)).alias("texts"), F.count_if("holds").alias("held"))
-              .where(F.col("held") / F.col("texts") >= share))
-    values = held.select("key", F.explode("values").alias("value"))
-    holders = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
+    spread = (terms.groupBy("term").agg(F.sum("copies").alias("held")).join(documents, "term")
+              .where(F.col("held") / F.col("documents") >= share))
+    values = texts.select("key", "copies", F.explode("values").alias("value"))
+    holders = values.groupBy("value").agg(F.sum("copies").alias("holders"), F.count(F.lit(1)).alias("texts"))
     # values that only one text holds have the same counts there, so one stands for all of them
-    group = F.when(F.col("holders") > 1, F.col("value")).otherwise(F.concat(F.lit("text "), "key"))
+    group = F.when(F.col("texts") > 1, F.col("value")).otherwise(F.concat(F.lit("text "), "key"))
     values = values.join(holders, "value").select("key", "holders", group.alias("value")).distinct()
-    together = (held.select("key", F.explode("terms").alias("term")).join(spread, "term").join(values, "key")
-                .where(F.col("holders") / F.col("texts") >= share)
-                .groupBy("term", "value", "texts", "held", "holders")
-                .agg(F.count(F.lit(1)).alias("together")))
+    together = (terms.join(spread, "term").join(values, "key")
+                .where(F.col("holders") / F.col("documents") >= share)
+                .groupBy("term", "value", "documents", "held", "holders")
+                .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("together")))
+    part = F.col("together") / F.col("documents")
     known = F.col("holders") / F.col("total")
-    given = (F.col("together") + known) / (F.col("texts") + 1)
-    return (together.where(F.col("together") / F.col("texts") >= share)
-            .join(F.broadcast(total))  # one row
-            .where(F.log2(given / known) >= bits)
-            .select("term", (F.col("held") < F.col("texts")).alias("elsewhere")).distinct())
+    given = (F.col("texts") + known) / (F.col("texts") / part + 1)
+    told = F.log2(given / known)
+    return (together.where(part >= share).join(F.broadcast(total))  # one row
+            .where((told >= gain * -F.log2(known)) & (told * F.col("texts") >= bits))
+            .select("term", (F.col("held") < F.col("documents")).alias("elsewhere")).distinct())
 
 
-def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+def personal_spans(docs: DataFrame, share: float = 0.8, gain: float = 0.8, bits: float = 8.0,
+                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, version, spans``: personal data and disclosing terms of every row of ``docs``.
 
     ``spans`` are ``start, rank, end, kind, value`` by start; terms have kind ``term``.
@@ -144,19 +150,19 @@ def personal_spans(docs: DataFrame, share: float = 0.8, bits: float = 8.0, doc_i
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.hash(F.col(text)).alias("version"),
                         F.col(text).alias("text"))
+    values = F.array_distinct(F.transform("spans", lambda span: span["value"]))
     found = stored(plain.withColumn("spans", F.coalesce(pattern_spans(F.col("text")), F.array()))
-                   .select("doc_id", "version", "spans", F.xxhash64("text").alias("key"),
-                           F.array_distinct(F.transform("spans", lambda span: span["value"])).alias("values"),
-                           _terms(F.col("text")).alias("terms")), "personal")
-    telling = stored(disclosing_terms(found.where("terms IS NOT NULL").select("key", "values", "terms"),
-                                      share, bits), "personal")
+                   .select("doc_id", "version", "spans", F.xxhash64("text").alias("key"), values.alias("values"),
+                           F.when(F.size("spans") > 0, _terms(F.col("text"))).alias("terms")), "personal")
+    held = found.where("terms IS NOT NULL")
+    telling = stored(disclosing_terms(plain, held.select("key", "values", "terms"), share, gain, bits), "personal")
 
     def matched(rows: DataFrame, terms: DataFrame) -> DataFrame:
         return rows.select("doc_id", "version", F.explode("terms").alias("term")).join(terms.select("term"), "term")
 
-    # most telling terms stand only in texts with a value; other texts need a look for the rest
-    words = (matched(found.where(F.size("values") > 0), telling)
-             .union(matched(found.where(F.size("values") == 0), telling.where("elsewhere"))))
+    # most telling terms stand only in documents with a value; the others need a look for the rest
+    words = (matched(held, telling)
+             .union(matched(plain.withColumn("terms", _terms(F.col("text"))), telling.where("elsewhere"))))
     wanted = (words.groupBy("doc_id", "version").agg(F.collect_set("term").alias("terms"))
               .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))

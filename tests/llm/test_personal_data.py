@@ -100,5 +100,17 @@ def test_names_beside_values_of_one_or_two_documents_are_generalised(spark):
     assert cleaned[100] == rows[3][1]
 
 
+def test_terms_of_a_frequent_value_are_generalised(spark):
+    mark = lambda i: f"{chr(97 + i % 26)} {chr(97 + i // 26 % 26)} {chr(97 + i // 676)}"
+    rows = [(i, f"ask {('Zanthippe', 'someone')[i % 2]} at {('home', 'desk@mail.example')[i % 3 == 0]} {mark(i)}", "")
+            for i in range(1500)]
+    rows = [(i, t.replace("Zanthippe", "Zanthippe" if "@" in t else "nobody"), s) for i, t, s in rows]
+    rows += [(2000, "once at desk@mail.example", "")]
+    cleaned = {r.doc_id: r.text for r in sanitised(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned[0] == f"ask <term> at <email> {mark(0)}"
+    assert cleaned[3] == f"ask someone at <email> {mark(3)}"
+    assert cleaned[2000] == "once at <email>"  # one text with a frequent value may be chance
+
+
 def test_empty_table(spark):
     assert sanitised(spark.createDataFrame([], SCHEMA)).count() == 0
