@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accrual.llm.vocabularies import byte_level_encoding, read_vocabulary
+from accrual.llm.vocabularies import byte_level_ids, read_vocabulary
 from accrual.llm.words import slices
 from accrual.session import stored
 
@@ -38,14 +38,13 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, max_tokens: int = 2048,
 
     Only documents of more than ``max_tokens`` ids are cut, into pieces of ``max_tokens``
     of which the first may be shorter. ``ids`` holds little-endian unsigned 32-bit
-    numbers. A null text counts as empty.
+    numbers. A null text counts as empty; rows that repeat a document are cut each.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
         for batch in slices(batches, "text", 4 << 20):
             owner, piece, start, length, ids = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                tokens = encoding.encode_to_numpy(value.as_py() or "", allowed_special="all")
+                tokens = byte_level_ids(vocabulary, value.as_py() or "")
                 tokens = np.append(tokens, end_id).astype("<u4")
                 cuts = [0, *range(len(tokens) % max_tokens or max_tokens, len(tokens), max_tokens)]
                 for number, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(tokens)])):

@@ -11,7 +11,9 @@ import os
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level vocabularies split a text before merging.
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -40,3 +42,20 @@ def byte_level_encoding(content: bytes) -> tiktoken.Encoding:
              for token, i in tokenizer["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
                              special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(content: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(content)
+
+
+def byte_level_ids(content: bytes, text: str) -> np.ndarray:
+    """The ids of ``text`` under a byte-level ``tokenizer.json`` file.
+
+    The fast encoder gives up on runs of about a million blanks, as its split pattern
+    backtracks over them. Such texts go through the tokenizers library, which gives the same ids.
+    """
+    try:
+        return byte_level_encoding(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(content).encode(text, add_special_tokens=False).ids)

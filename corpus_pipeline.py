@@ -40,10 +40,18 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group within 3 bits, on 3-word shingles."""
-    extra = (near_duplicates(docs, shingle=3, distance=3).where("doc_id != component_id")
-             .select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group within 3 bits, on 3-word shingles.
+
+    The one with the smallest ``doc_id`` stays. Rows are told apart by id and text, so a row goes
+    only for its own text, whatever ids others have; of rows equal in both, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    rows = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, distance=3)
+    groups = (rows.groupBy(F.col("doc_id").alias("row_key"))
+              .agg(F.any_value(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n")))
+    marked = docs.withColumn("row_key", key).join(groups.where("n > 1 OR NOT stays"), "row_key", "left")
+    equal = marked.where("stays").dropDuplicates(["row_key"])
+    return marked.where("stays IS NULL").union(equal).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

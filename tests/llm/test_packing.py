@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from accrual.llm.packing import best_fit, pack, packed_documents
+from accrual.llm.packing import best_fit, pack, packed_documents, tokenized_pieces
 from accrual.llm.vocabularies import read_vocabulary
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -40,6 +40,13 @@ def test_pieces_equal_the_tokenizer_and_fill_sequences_without_gaps(spark):
     assert len(sequences) <= 1.02 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_a_million_blanks_in_a_row(spark):
+    text = "a" + " " * 1_100_000 + "b"
+    got = tokenized_pieces(spark.createDataFrame([(1, text)], "doc_id int, text string"), read_vocabulary(VOCABULARY))
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in got.orderBy("piece").collect()])
+    assert ids.tolist() == Tokenizer.from_buffer(read_vocabulary(VOCABULARY)).encode(text).ids + [0]
+
+
 def test_every_capacity_holds():
     lengths = np.sort(np.random.default_rng(1).integers(1, 100, 500))[::-1]
     bins, offsets = best_fit(lengths, 100, 4, 5000 + 99 ** 2)
