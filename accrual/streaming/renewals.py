@@ -2,8 +2,8 @@
 
 A period end is checked ``GRACE_DAYS`` later, against the rows loaded before that moment. The
 newest load time seen is the clock, so a check falls due without another row of its own
-subscription. Between batches only the ends still to be checked are kept: one row per
-subscription and day, however many invoices share it.
+subscription. Between batches only the ends still to be checked are kept, one row per
+subscription and day however many invoices share it, and the clock, as a row without subscription.
 """
 
 from __future__ import annotations
@@ -45,14 +45,18 @@ def _apply(batch: DataFrame, batch_id: int, root: str) -> None:
     in_time = F.col("loaded_at") < F.date_add(END, GRACE_DAYS).cast("timestamp_ntz")
     ends = positive_periods(batch).where(in_time).select(
         "subscription_id", F.col(END).alias("period_end"), F.col("loaded_at").alias("first_loaded"))
+    clock = batch.select(F.max("loaded_at").alias("first_loaded"))
     if done:
-        ends = ends.unionByName(read_table(spark, root, PENDING_TABLE))
+        pending = read_table(spark, root, PENDING_TABLE)
+        ends = ends.unionByName(pending.where("subscription_id IS NOT NULL"))
+        clock = (clock.union(pending.where("subscription_id IS NULL").select("first_loaded"))
+                 .agg(F.max("first_loaded").alias("first_loaded")))
     ends = ends.groupBy("subscription_id", "period_end").agg(F.min("first_loaded").alias("first_loaded"))
-    checks = stored(judged(ends, batch.agg(F.max("loaded_at")).scalar()), PENDING_TABLE)
+    checks = stored(judged(ends, clock.scalar()), PENDING_TABLE)
     checks.where("missed").select("subscription_id", "period_end", "due_date").write.mode("append").parquet(
         f"{root}/alerts")
-    write_table(checks.where("NOT is_due").select("subscription_id", "period_end", "first_loaded"),
-                root, PENDING_TABLE, tag=str(batch_id))
+    write_table(checks.where("NOT is_due").select("subscription_id", "period_end", "first_loaded")
+                .unionByName(clock, allowMissingColumns=True), root, PENDING_TABLE, tag=str(batch_id))
 
 
 def missed_renewal_alerts(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:

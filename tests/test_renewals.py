@@ -44,10 +44,10 @@ def test_alerts_do_not_depend_on_deliveries(spark, scratch):
     rows.sort(key=lambda row: row[-1])
     wanted = _expected(rows)
     assert len(wanted) > 10
-    for cuts in ([0, len(rows)], [0, 57, 58, 211, len(rows)]):
+    for cuts in ([0, len(rows)], [0, 57, 57, 58, 211, len(rows), len(rows)]):  # some deliveries are empty
         feed, root = f"{scratch}/feed{len(cuts)}", f"{scratch}/out{len(cuts)}"
         for first, last in zip(cuts, cuts[1:]):
-            spark.createDataFrame(rows[first:last], INVOICES).coalesce(1).write.parquet(f"{feed}/from{first}")
+            spark.createDataFrame(rows[first:last], INVOICES).coalesce(1).write.parquet(f"{feed}/from{first}to{last}")
             missed_renewal_alerts(invoice_stream(spark, feed), root, f"{root}/checkpoint").awaitTermination()
         got = [tuple(r) for r in alert_table(spark, root).collect()]
         assert len(got) == len(set(got)) and set(got) == wanted
