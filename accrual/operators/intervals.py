@@ -124,6 +124,41 @@ def overlapping_billing_periods(current: DataFrame) -> DataFrame:
         (F.datediff(F.least("e_a", "e_b"), F.col("s_b")) + 1).cast("int").alias("overlap_days"))
 
 
+def overlap_exposure_by_invoice(current: DataFrame) -> DataFrame:
+    """Per positive invoice, how many others of its subscription bill the same days, and how many days.
+
+    No pairs are formed. The others that overlap a period are all that start by its end, less
+    those that end before its start. Days are counted the same way: running sums of the starts
+    and ends give the days billed up to any day. They are kept per subscription and day, so
+    their number is bounded by the calendar, however many invoices a subscription has.
+    """
+    periods = positive_periods(current).select("subscription_id", "invoice_id", START, END)
+    days = (periods.select("subscription_id", F.explode(F.array(
+                F.struct(F.col(START).alias("day"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+                F.struct(F.col(END).alias("day"), F.lit(0).alias("started"), F.lit(1).alias("ended")))).alias("e"))
+            .groupBy("subscription_id", "e.day").agg(F.sum("e.started").alias("started"), F.sum("e.ended").alias("ended"))
+            .withColumn("number", F.unix_date("day").cast("long")))
+    by_day = Window.partitionBy("subscription_id").orderBy("day")
+    up_to, before = (by_day.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+
+    def known(window, day: F.Column) -> F.Column:
+        started, ended, first_days, last_days = (
+            F.coalesce(F.sum(value).over(window), F.lit(0)) for value in (
+                F.col("started"), F.col("ended"), F.col("started") * F.col("number"), F.col("ended") * F.col("number")))
+        billed = started * (day + 1) - first_days - ended * day + last_days
+        return F.struct(started.alias("started"), ended.alias("ended"), billed.alias("billed_days"))
+
+    sums = days.select("subscription_id", "day", known(before, F.col("number") - 1).alias("before"),
+                       known(up_to, F.col("number")).alias("up_to"))
+    starts = sums.select("subscription_id", F.col("day").alias(START), "before")
+    ends = sums.select("subscription_id", F.col("day").alias(END), "up_to")
+    return (periods.join(starts, ["subscription_id", START]).join(ends, ["subscription_id", END])
+            .select("invoice_id", "subscription_id",
+                    (F.col("up_to.started") - F.col("before.ended") - 1).alias("overlapping_invoices"),
+                    (F.col("up_to.billed_days") - F.col("before.billed_days") - period_days(START, END))
+                    .alias("overlap_days")))
+
+
 def credit_note_matching(current: DataFrame) -> DataFrame:
     """Each credit note with the positive invoice whose period contains its own.
 

@@ -7,13 +7,16 @@ sketch's accuracy parameter, not by the number of rows or distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrual.operators.amortize import explode_months
+from accrual.functions.dates import usable_period
+from accrual.operators.amortize import explode_months, month_spine
 
 #: HyperLogLog++ relative standard deviation for distinct accounts (1%).
 DISTINCT_RSD = 0.01
+#: Size of a month's stored set of accounts, as a power of two; the relative error is about 0.6%.
+SPAN_SKETCH = 15
 #: Quantile sketch accuracy: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 #: Frequent-items sketch: candidates returned and map size tracked.
@@ -58,3 +61,27 @@ def approx_heavy_hitter_customers(invoices: DataFrame, share: float = 0.01,
     return (items.where(F.col("customer_id").isNotNull()
                         & (F.col("rows_est") >= F.col("n_rows") * (share - slack)))
             .select("customer_id", "rows_est"))
+
+
+def account_sets(current: DataFrame) -> DataFrame:
+    """``month, accounts``: the accounts present in each calendar month, as a mergeable sketch.
+
+    Every month between the first and the last has a row; ``accounts`` is NULL where none was
+    present. A sketch takes at most 32 KB, whatever the number of accounts.
+    """
+    counted = current.where(F.col("amount_usd").isNotNull() & F.col("customer_id").isNotNull() & usable_period())
+    present = explode_months(counted.select("customer_id", "billing_start_date", "billing_end_date"))
+    sets = present.groupBy("month").agg(F.hll_sketch_agg("customer_id", SPAN_SKETCH).alias("accounts"))
+    return month_spine(counted).join(sets, "month", "left")
+
+
+def distinct_accounts_any_period(sets: DataFrame) -> DataFrame:
+    """``from_month, to_month, customers_est`` for every span of months, from :func:`account_sets` alone.
+
+    One running union per first month answers all spans that start there.
+    """
+    spans = (sets.select(F.col("month").alias("from_month"))
+             .join(sets.withColumnRenamed("month", "to_month"), F.col("from_month") <= F.col("to_month")))
+    union = F.hll_union_agg("accounts").over(Window.partitionBy("from_month").orderBy("to_month"))
+    return spans.select("from_month", "to_month",
+                        F.coalesce(F.hll_sketch_estimate(union), F.lit(0)).cast("double").alias("customers_est"))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.operators import (
-    amortize, checks, conform, enrich, graph, history, intervals, lifetime, marts, metrics, models, profiling,
-    revenue, sketches,
+    amortize, cents, checks, conform, dependencies, enrich, graph, history, intervals, lifetime, marts, metrics, models,
+    patterns, prices, profiling, revenue, settlement, sketches,
 )
 from accrual.operators.staging import stage_all
 from accrual.operators.versions import current_versions
@@ -26,8 +26,8 @@ from accrual.session import stored, table_dir, work_dir
 from accrual.sources import readers
 from accrual.sources.schemas import INVOICES, MART, SOURCES
 from accrual.sources.tables import read_table, write_table
+from accrual.streaming import credit_notes, renewals
 from accrual.streaming import invoices as stream
-from accrual.streaming import renewals
 
 #: Folder of the slice table and the mart, shared by the jobs that build them.
 MRR = "mrr"
@@ -510,6 +510,12 @@ def stream_missed_renewal_alerts(spark, source_dir):
     return renewals.alert_table(spark, root)
 
 
+def stream_credit_note_join(spark, source_dir):
+    root = work_dir(spark, "stream_credit_note_join")
+    credit_notes.link_credit_notes(_feed(spark, source_dir), root, f"{root}/_checkpoint").awaitTermination()
+    return credit_notes.match_table(spark, root)
+
+
 # ------------------------------------------------------------------ further reports
 
 def mrr_by_subscription_type_month(spark, source_dir):
@@ -570,3 +576,49 @@ def check_unique_combinations(spark, source_dir):
 
 def source_column_profile(spark, source_dir):
     return profiling.source_column_profile(_src(spark, source_dir))
+
+
+def cent_exact_slices(spark, source_dir, target: str | None = None):
+    """Store slices and mart in whole cents; fails unless the mart equals the invoices to the cent."""
+    root = target or table_dir(spark, source_dir, "cents")
+    s = _src(spark, source_dir)
+    invoices = stored(cents.spread_invoices(current_versions(s["invoices"]), s["subscriptions"], s["schools"],
+                                            s["customers"]), "cents")
+    slices = write_table(cents.cent_slices(invoices), root, "cent_slices")
+    mart = write_table(cents.cent_mart(slices), root, "cent_mart")
+    unequal = cents.unequal_totals(mart, invoices).take(1)
+    if unequal:
+        raise ValueError(f"the mart differs from the invoices it was built from: {unequal[0]}")
+    return slices
+
+
+def credit_note_allocation(spark, source_dir):
+    return settlement.credit_note_allocation(_current(spark, source_dir))
+
+
+def overlap_exposure_by_invoice(spark, source_dir):
+    return intervals.overlap_exposure_by_invoice(_current(spark, source_dir))
+
+
+def column_dependencies(spark, source_dir):
+    return dependencies.column_dependencies(_src(spark, source_dir))
+
+
+def distinct_accounts_any_period(spark, source_dir, target: str | None = None):
+    """Store one sketch of accounts per month, then answer every span of months from them."""
+    root = target or table_dir(spark, source_dir, "accounts")
+    return sketches.distinct_accounts_any_period(
+        write_table(sketches.account_sets(_current(spark, source_dir)), root, "accounts_by_month"))
+
+
+def price_change_points(spark, source_dir):
+    return prices.price_change_points(_current(spark, source_dir))
+
+
+def paths_to_cancellation(spark, source_dir):
+    s = _src(spark, source_dir)
+    return patterns.paths_to_cancellation(current_versions(s["invoices"]), s["subscriptions"])
+
+
+def products_held_together(spark, source_dir):
+    return patterns.products_held_together(_current(spark, source_dir))
