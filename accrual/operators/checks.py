@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accrual.session import stored
 
 #: Primary key of each staged model.
 UNIQUE_KEYS = [
@@ -243,45 +244,60 @@ def _name(kind: str) -> F.Column:
     return F.concat(F.lit(f"{kind}__"), F.col("model"), F.lit("__"), F.col("column_name"))
 
 
-def _row_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
-    """Not-null and invoice-date failures: one aggregate per table.
+def _failures(row: DataFrame, tests: list[str]) -> DataFrame:
+    """``test_name, failures`` from a frame with one row and a column per test."""
+    return row.select(F.explode(F.array(*(
+        F.struct(F.lit(name).alias("test_name"), F.coalesce(F.col(name), F.lit(0)).cast("long").alias("failures"))
+        for name in tests))).alias("r")).select("r.*")
 
-    Every check that looks at one row at a time is folded into a single pass
-    over its table, so each source is scanned once for all of them.
-    """
-    nulls = _grouped(NOT_NULL_STAGED)
+
+def _row_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
+    """Not-null failures of the tables around the invoices, in one pass over each."""
     out = []
-    for model, frame in staged.items():
-        exprs, names = [], []
-        for column in nulls.get(model, []):
-            exprs.append(F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)))
-            names.append(f"not_null__{model}__{column}")
-        if model == "stg_invoices":
-            d = F.col("invoice_date")
-            late = (d < F.col("billing_start_date")) | (d > F.col("billing_end_date"))
-            exprs.append(F.sum(F.when(F.coalesce(late, F.lit(False)), 1).otherwise(0)))
-            names.append("assert_invoice_date_within_billing_period")
-        if not exprs:
-            continue
-        row = frame.agg(*[e.alias(f"c{i}") for i, e in enumerate(exprs)])
-        out.append(row.select(F.explode(F.array(*[
-            F.struct(F.lit(n).alias("test_name"),
-                     F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias("failures"))
-            for i, n in enumerate(names)])).alias("r")).select("r.*"))
+    for model, columns in _grouped(NOT_NULL_STAGED).items():
+        if model != "stg_invoices":
+            tests = {f"not_null__{model}__{c}": F.count_if(F.col(c).isNull()) for c in columns}
+            out.append(_failures(staged[model].agg(*(n.alias(name) for name, n in tests.items())), list(tests)))
     return out
 
 
-def _relationship_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
-    """Orphan-key counts. A child's key columns are reduced in one pass to their
-    distinct combinations with row counts (combined map-side), and each
-    foreign key is checked from that small table."""
+def _invoice_id_checks(invoices: DataFrame) -> DataFrame:
+    """Repeated and missing values of ``invoice_id``, from one count per value."""
+    missing, n = F.col("invoice_id").isNull(), F.col("n")
+    row = invoices.groupBy("invoice_id").agg(F.count("*").alias("n")).agg(
+        F.count_if(~missing & (n > 1)).alias("unique__stg_invoices__invoice_id"),
+        F.sum(F.when(missing, n)).alias("not_null__stg_invoices__invoice_id"))
+    return _failures(row, row.columns)
+
+
+def _invoice_groups(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All other checks on single invoices, and the rows ``_n`` per combination of foreign keys.
+
+    One pass counts the failures per combination. The combinations are stored, so that no check
+    on them reads the invoices again.
+    """
+    issued = F.col("invoice_date")
+    failing = {f"not_null__stg_invoices__{c}": F.col(c).isNull()
+               for model, c in NOT_NULL_STAGED if model == "stg_invoices" and c != "invoice_id"}
+    failing["assert_invoice_date_within_billing_period"] = (
+        (issued < F.col("billing_start_date")) | (issued > F.col("billing_end_date")))
+    keys = [column for child, column, _, _ in RELATIONSHIPS if child == "stg_invoices"]
+    groups = stored(invoices.groupBy(*keys).agg(
+        F.count("*").alias("_n"), *(F.count_if(rule).alias(name) for name, rule in failing.items())), "checks")
+    return _failures(groups.agg(*(F.sum(name).alias(name) for name in failing)), list(failing)), groups.select(*keys, "_n")
+
+
+def _relationship_checks(staged: dict[str, DataFrame], invoice_keys: DataFrame) -> list[DataFrame]:
+    """Orphan-key counts. Each foreign key is checked from the distinct combinations of
+    a child's keys with their row counts; ``invoice_keys`` has those of the invoices."""
     out = []
     by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, column, parent, pcol in RELATIONSHIPS:
         by_child.setdefault(child, []).append((column, parent, pcol))
     for child, rels in by_child.items():
         columns = [c for c, _, _ in rels]
-        combos = staged[child].groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        combos = invoice_keys if child == "stg_invoices" else (
+            staged[child].groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")))
         for column, parent, pcol in rels:
             keys = (combos.where(F.col(column).isNotNull()).groupBy(column)
                     .agg(F.sum("_n").alias("_n")))
@@ -294,15 +310,22 @@ def _relationship_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
 
 
 def staging_tests(staged: dict[str, DataFrame]) -> DataFrame:
-    """The 27 tests that read only staged models, one result row each."""
-    spark = staged["stg_invoices"].sparkSession
-    unique = (check_unique_keys(staged).groupBy("model", "column_name")
+    """The 27 tests that read only staged models, one result row each.
+
+    The invoices are read twice: once by ``invoice_id`` and once by their foreign keys.
+    """
+    invoices = staged["stg_invoices"]
+    spark = invoices.sparkSession
+    of_invoices, invoice_keys = _invoice_groups(invoices)
+    others = [check_unique(staged[m], c, m) for m, c in UNIQUE_KEYS if m != "stg_invoices"]
+    unique = (_union(others).groupBy("model", "column_name")
               .agg(F.count(F.lit(1)).cast("long").alias("failures"))
               .select(_name("unique").alias("test_name"), "failures"))
     accepted = (check_accepted_values(staged).groupBy("model", "column_name")
                 .agg(F.count(F.lit(1)).cast("long").alias("failures"))
                 .select(_name("accepted_values").alias("test_name"), "failures"))
-    results = [unique, accepted, *_row_checks(staged), *_relationship_checks(staged)]
+    results = [unique, accepted, _invoice_id_checks(invoices), of_invoices, *_row_checks(staged),
+               *_relationship_checks(staged, invoice_keys)]
     return _evaluate(_definitions(spark, staging_test_names()), results)
 
 

@@ -53,7 +53,11 @@ def mrr_rollup(slices: DataFrame) -> DataFrame:
 def raw_totals(invoices: DataFrame, subscriptions: DataFrame, schools: DataFrame,
                customers: DataFrame) -> DataFrame:
     """Invoice totals before amortization per use case and country (every row)."""
-    enriched = enrich_invoices(invoices, subscriptions, schools, customers)
+    return group_totals(enrich_invoices(invoices, subscriptions, schools, customers))
+
+
+def group_totals(enriched: DataFrame) -> DataFrame:
+    """``use_case, country, raw_amount`` of invoices that already have their dimensions."""
     return (enriched.groupBy("use_case", "country")
             .agg(F.sum("amount_usd").cast("decimal(38,2)").alias("raw_amount")))
 

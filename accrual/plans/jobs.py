@@ -156,8 +156,11 @@ def invoice_date_out_of_period_count(spark, source_dir):
 
 
 def data_tests(spark, source_dir):
+    """The 32 declared tests; invoices with their dimensions are stored once for the mart and the raw totals."""
     s = _sliced(spark, source_dir)
-    return checks.data_tests(stage_all(s), _mart(s), _raw(s))
+    enriched = stored(enrich.enrich_invoices(s["invoices"], s["subscriptions"], s["schools"], s["customers"]), "data-tests")
+    mart = stored(marts.mart_mrr_by_use_case(amortize.monthly_slices(enriched)), "data-tests")
+    return checks.data_tests(stage_all(s), mart, marts.group_totals(enriched))
 
 
 # ------------------------------------------------------------------------- builds

@@ -12,6 +12,7 @@ from accrual.operators.marts import amortized_totals, mart_mrr_by_use_case, raw_
 from accrual.operators.profiling import subscription_anomalies
 from accrual.operators.staging import stage_all
 from accrual.plans.build import mrr_build
+from accrual.sources.readers import load_sources
 from accrual.sources.tables import table_exists
 from tests.fixtures import GOLDEN, frames, invoice
 
@@ -100,3 +101,11 @@ def test_build_writes_nothing_when_staging_fails(spark, scratch):
     assert not table_exists(spark, scratch, "mart_mrr_by_use_case")
     ok = {r.status for r in mrr_build(frames(spark), scratch).collect()}
     assert ok == {"pass"} and table_exists(spark, scratch, "mart_mrr_by_use_case")
+
+
+def test_staging_tests_read_the_invoices_twice(spark, data_dir, monkeypatch):
+    stored, plans = checks.stored, []
+    monkeypatch.setattr(checks, "stored", lambda df, purpose: (plans.append(df), stored(df, purpose))[1])
+    plans.append(checks.staging_tests(stage_all(load_sources(spark, f"{data_dir}/sf0.001"))))
+    scans = "".join(df._jdf.queryExecution().executedPlan().toString() for df in plans)
+    assert scans.count("/invoices.parquet]") == 2 and scans.count("/subscriptions.parquet]") > 2
