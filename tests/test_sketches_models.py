@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-
 import math
 import os
 
@@ -16,6 +15,8 @@ from accrual.operators.amortize import explode_months
 from accrual.operators.marts import mrr_by_month
 from accrual.operators.versions import current_versions
 from accrual.sources.readers import load_sources
+from accrual.sources.schemas import INVOICES
+from tests.fixtures import frames, invoice
 
 
 @pytest.fixture(scope="module")
@@ -98,10 +99,33 @@ def test_forecast_of_a_past_year_is_close_and_never_negative(src):
     assert len(errors) == 12 and sum(errors) / 12 < 0.1
 
 
-def test_segments_and_anomalies_shapes(src):
-    cur = current_versions(src["invoices"])
-    seg = models.customer_segmentation(cur, src["products"], k=4)
-    assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
-    an = models.invoice_amount_anomalies(cur, src["products"])
-    share = an.where("is_anomaly").count() / an.count()
-    assert 0 <= share < 0.2
+def test_planted_segments_are_told_apart(spark):
+    products = frames(spark)["products"]  # pm monthly, pq quarterly, pa annual
+    kinds = {"small": ("pm", 1, "20.00", 0), "large": ("pa", 12, "60000.00", 0), "credited": ("pq", 3, "900.00", 4),
+             "quarterly": ("pq", 3, "900.00", 0)}
+    rows = []
+    for kind, (product, months, usd, credits) in kinds.items():
+        for n in range(25):
+            for i, first in enumerate(range(1, 13, months)):
+                start, last = dt.date(2024, first, 1), first + months - 1
+                end = dt.date(2024 + last // 12, last % 12 + 1, 1) - dt.timedelta(days=1)
+                rows.append(invoice(f"{kind}{n}-{i}", f"{kind}{n}", f"s-{kind}{n}", product, None, str(start), str(end), usd))
+                if i < credits:
+                    rows.append(invoice(f"{kind}{n}-{i}c", f"{kind}{n}", f"s-{kind}{n}", product, None, str(start), str(end), "-90.00"))
+    found = {}
+    for r in models.customer_segmentation(spark.createDataFrame(rows, INVOICES), products, k=4).collect():
+        found.setdefault(r.customer_id.rstrip("0123456789"), set()).add(r.segment)
+    assert {len(segments) for segments in found.values()} == {1}
+    assert len(set.union(*found.values())) == 4
+
+
+def test_planted_amounts_are_flagged(spark):
+    rows = []
+    for i in range(400):
+        month = i % 12 + 1
+        end = dt.date(2024 + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
+        usd = {7: "390.00", 200: "3.90"}.get(i, "39.00")
+        rows.append(invoice(f"i{i}", "c", "s", "pm", None, f"2024-{month:02}-01", str(end), usd))
+    scored = models.invoice_amount_anomalies(spark.createDataFrame(rows, INVOICES), frames(spark)["products"])
+    assert scored.count() == 400
+    assert {r.invoice_id for r in scored.where("is_anomaly").collect()} == {"i7", "i200"}
