@@ -80,7 +80,7 @@ def test_empty_table_and_null_ids(spark):
 
 def test_long_text_and_forest():
     text = b"tick tock " * 300_000
-    assert simhash(text, 3) == simhash(b"tick tock tick tock", 3) or simhash(text, 3) is not None
+    assert simhash(text, 3) == simhash(b"tick tock tick tock", 3)  # both shingles, equally often
     chain = np.arange(1000)
     nodes, roots = spanning_forest(chain[:-1], chain[1:])
     assert len(nodes) == 999 and set(roots) == {0}
