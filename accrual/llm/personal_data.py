@@ -5,12 +5,13 @@ only those can leave a document whose other words still tell whose data it held.
 corpus is asked how much each term reveals: in how many documents a term occurs, and in how
 many of them it stands together with one protected value. A term that mostly occurs with that
 value, far more often than chance would have it, discloses it, so such terms are generalised
-too, also in documents that do not hold the value.
+too, also in documents that do not hold the value. Most texts also hold ordinary words that are
+merely rare; those are told from names by where they stand and by how many rivals they have.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.session import stored
@@ -100,24 +101,41 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != ""))
 
 
+def _near(text: Column, spans: Column, reach: int) -> Column:
+    """The distinct words that stand wholly within ``reach`` characters of a span."""
+    def beside(span: Column) -> Column:
+        # one character more on the far side tells a whole word from the end of a longer one
+        first = F.greatest(span["start"] - reach - 1, F.lit(0))
+        before = F.substring(text, first + 1, span["start"] - first)
+        after = F.substring(text, span["end"] + 1, F.lit(reach + 1))
+        return F.concat_ws(" ", F.when(first > 0, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before),
+                           F.when(F.length(after) > reach, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after))
+    return _terms(F.array_join(F.transform(spans, beside), " "))
+
+
 def disclosing_terms(docs: DataFrame, held: DataFrame, share: float, gain: float, bits: float) -> DataFrame:
     """``term, elsewhere``: terms that give a protected value away.
 
     ``held`` has a row for each of ``docs`` with personal data: a ``key`` that equal texts
-    share, and the distinct ``values`` and ``terms``. A term counts when at least ``share`` of
+    share, the distinct ``values`` and ``terms``, and those of the terms ``near`` a value. A term counts when at least ``share`` of
     the documents with it hold one value, and seeing the term tells at least the part ``gain``
     of what naming the value would tell. All texts with both must tell ``bits`` bits together,
     or it may be chance; copies of a text are no further evidence. How likely the value is with
     the term is estimated as if one more text with the term held the value as often as any
-    document does, so a single text is evidence too, but weaker than several. ``elsewhere``
-    tells whether the term also stands in documents without any value.
+    document does, so a single text is evidence too, but weaker than several.
+
+    Every rare word of a text passes these tests. So a term that is never near a value must also
+    stand out: with n terms that as many texts or more show with the value, itself included, it
+    takes 2 ** (n - 1) such texts. ``elsewhere`` tells whether the term also stands in documents
+    without any value.
     """
     texts = stored(held.groupBy("key").agg(F.first("values").alias("values"), F.first("terms").alias("terms"),
-                                           F.count(F.lit(1)).alias("copies")), "personal")
+                                           F.first("near").alias("near"), F.count(F.lit(1)).alias("copies")), "personal")
     total = docs.agg(F.count("text").alias("total"))
     documents = (docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
                  .agg(F.count(F.lit(1)).alias("documents")))
-    terms = texts.select("key", "copies", F.explode("terms").alias("term"))
+    terms = (texts.select("key", "copies", F.explode("near").alias("term"), F.lit(True).alias("near"))
+             .union(texts.select("key", "copies", F.explode(F.array_except("terms", "near")), F.lit(False))))
     # one value cannot reach a share that all values together miss
     spread = (terms.groupBy("term").agg(F.sum("copies").alias("held")).join(documents, "term")
               .where(F.col("held") / F.col("documents") >= share))
@@ -129,33 +147,45 @@ def disclosing_terms(docs: DataFrame, held: DataFrame, share: float, gain: float
     together = (terms.join(spread, "term").join(values, "key")
                 .where(F.col("holders") / F.col("documents") >= share)
                 .groupBy("term", "value", "documents", "held", "holders")
-                .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("together")))
+                .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("together"),
+                     F.max("near").alias("near")))
     part = F.col("together") / F.col("documents")
     known = F.col("holders") / F.col("total")
     given = (F.col("texts") + known) / (F.col("texts") / part + 1)
     told = F.log2(given / known)
-    return (together.where(part >= share).join(F.broadcast(total))  # one row
-            .where((told >= gain * -F.log2(known)) & (told * F.col("texts") >= bits))
-            .select("term", (F.col("held") < F.col("documents")).alias("elsewhere")).distinct())
+    telling = stored(together.where(part >= share).join(F.broadcast(total))  # one row
+                     .where((told >= gain * -F.log2(known)) & (told * F.col("texts") >= bits))
+                     .select("term", "value", "texts", "near", (F.col("held") < F.col("documents")).alias("elsewhere")),
+                     "personal")
+    # counted per number of texts first, so that a value with very many terms is no large group
+    rivals = (telling.groupBy("value", "texts").agg(F.count(F.lit(1)).alias("n"))
+              .select("value", "texts", F.sum("n").over(Window.partitionBy("value").orderBy(F.desc("texts"))).alias("n"))
+              .where(F.log2("texts") >= F.col("n") - 1))
+    distinct = telling.where("NOT near").join(rivals, ["value", "texts"], "left_semi")
+    return telling.where("near").union(distinct.select(telling.columns)).select("term", "elsewhere").distinct()
 
 
 def personal_spans(docs: DataFrame, share: float = 0.8, gain: float = 0.8, bits: float = 8.0,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   reach: int = 30, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, version, spans``: personal data and disclosing terms of every row of ``docs``.
 
     ``spans`` are ``start, rank, end, kind, value`` by start; terms have kind ``term``.
-    ``version`` is a hash of the text, which tells rows apart that share a ``doc_id``; rows
-    equal in both appear once. Null texts have no spans. A document with very many matches
-    costs the square of their number in copying small arrays.
+    ``version`` is a hash of the text, which tells rows apart that share a ``doc_id``; repeated
+    rows are returned each. Null texts have no spans. Terms within ``reach`` characters of a value
+    are near it, see :func:`disclosing_terms` for the other limits. A document with very many
+    matches costs the square of their number in copying small arrays.
     """
-    plain = docs.select(F.col(doc_id).alias("doc_id"), F.hash(F.col(text)).alias("version"),
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("version"),
                         F.col(text).alias("text"))
     values = F.array_distinct(F.transform("spans", lambda span: span["value"]))
     found = stored(plain.withColumn("spans", F.coalesce(pattern_spans(F.col("text")), F.array()))
-                   .select("doc_id", "version", "spans", F.xxhash64("text").alias("key"), values.alias("values"),
-                           F.when(F.size("spans") > 0, _terms(F.col("text"))).alias("terms")), "personal")
+                   .select("doc_id", "version", "spans", values.alias("values"),
+                           F.when(F.size("spans") > 0, _terms(F.col("text"))).alias("terms"),
+                           F.when(F.size("spans") > 0, _near(F.col("text"), F.col("spans"), reach)).alias("near")),
+                   "personal")
     held = found.where("terms IS NOT NULL")
-    telling = stored(disclosing_terms(plain, held.select("key", "values", "terms"), share, gain, bits), "personal")
+    keyed = held.select(F.col("version").alias("key"), "values", "terms", "near")
+    telling = stored(disclosing_terms(plain, keyed, share, gain, bits), "personal")
 
     def matched(rows: DataFrame, terms: DataFrame) -> DataFrame:
         return rows.select("doc_id", "version", F.explode("terms").alias("term")).join(terms.select("term"), "term")
@@ -172,8 +202,7 @@ def personal_spans(docs: DataFrame, share: float = 0.8, gain: float = 0.8, bits:
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     extra = (plain.join(stored(wanted, "personal"), same).dropDuplicates(["doc_id", "version"])
              .select("_id", "_version", terms.alias("more")))
-    return (found.select("doc_id", "version", "spans").dropDuplicates(["doc_id", "version"])
-            .join(extra, same, "left")
+    return (found.select("doc_id", "version", "spans").join(extra, same, "left")
             .select("doc_id", "version",
                     F.array_sort(F.concat("spans", F.coalesce("more", F.array()))).alias("spans")))
 
@@ -199,8 +228,9 @@ def sanitised(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **lim
 
     All columns and rows stay. ``limits`` are those of :func:`personal_spans`.
     """
-    found = personal_spans(docs, doc_id=doc_id, text=text, **limits).where(F.size("spans") > 0)
-    same = docs[doc_id].eqNullSafe(found["doc_id"]) & (F.hash(docs[text]) == found["version"])
+    found = (personal_spans(docs, doc_id=doc_id, text=text, **limits).where(F.size("spans") > 0)
+             .dropDuplicates(["doc_id", "version"]))
+    same = docs[doc_id].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs[text]) == found["version"])
     cleaned = F.coalesce(redacted(docs[text], found["spans"]), docs[text]).alias(text)
     return docs.join(found, same, "left").select(*(cleaned if c == text else docs[c] for c in docs.columns))
 

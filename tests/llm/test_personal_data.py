@@ -5,8 +5,10 @@ All addresses, numbers and names here are made up for the test.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 from accrual.llm.personal_data import personal_spans, sanitised
 
@@ -114,3 +116,56 @@ def test_terms_of_a_frequent_value_are_generalised(spark):
 
 def test_empty_table(spark):
     assert sanitised(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def _telling(texts, reach=30):
+    """The disclosing terms by a plain loop over all texts."""
+    words = lambda text: {w for w in re.split(r"[\W\d_]+", text.lower()) if w}
+    documents, holders, copies = Counter(), Counter(), Counter(texts)
+    shown, together, near = defaultdict(set), Counter(), set()
+    for text, n in copies.items():
+        spans = [(a, b) for a, _, b, _ in _expected(text)]
+        values = {text[a:b] for a, b in spans}
+        beside = {m[0].lower() for m in re.finditer(r"[^\W\d_]+", text) for a, b in spans
+                  if a - reach <= m.start() and m.end() <= a or b <= m.start() and m.end() <= b + reach}
+        documents.update({w: n for w in words(text)})
+        holders.update({v: n for v in values})
+        for value in values:
+            for word in words(text):
+                shown[word, value].add(text)
+                together[word, value] += n
+                near |= {(word, value)} if word in beside else set()
+    passed = {}
+    for (word, value), seen in shown.items():
+        part, known = together[word, value] / documents[word], holders[value] / len(texts)
+        told = math.log2((len(seen) + known) / (len(seen) / part + 1) / known)
+        if part >= 0.8 and told >= 0.8 * -math.log2(known) and told * len(seen) >= 8:
+            passed[word, value] = len(seen)
+    return {word for (word, value), n in passed.items() if (word, value) in near
+            or n >= 2 ** (sum(v == value and m >= n for (_, v), m in passed.items()) - 1)}
+
+
+def test_terms_equal_a_plain_loop_and_rare_words_stay(spark):
+    rnd = random.Random(10)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rare = lambda: "".join(rnd.choices(letters, k=9))
+    common = [rare() for _ in range(300)]
+    prose = lambda n: " ".join(rare() if rnd.random() < 0.1 else rnd.choice(common) for _ in range(n))
+    texts, names = [prose(60) for _ in range(2500)], []
+    for i in range(60):
+        names.append("Name" + rare())
+        for _ in range(rnd.randrange(1, 4)):
+            texts.append(f"{prose(80)} write to {names[-1]} at {names[-1][4:]}@mail.example {prose(80)}")
+    texts += texts[-20:] + [f"{texts[-1]} {rare()}" for _ in range(5)]
+    rows = personal_spans(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    found = {s["value"].lower() for r in rows for s in r.spans if s["kind"] == "term"}
+    assert found == _telling(texts)
+    assert sum(name.lower() in found for name in names) > 0.9 * len(names)
+    changed = sum(s["kind"] == "term" and s["value"] not in names for r in rows for s in r.spans)
+    assert changed < 0.01 * sum(len(t.split()) for t in texts if "@" in t)
+
+
+def test_repeated_rows_are_returned_each(spark):
+    docs = spark.createDataFrame([(1, "a@b.example", ""), (1, "a@b.example", ""), (None, None, ""), (None, None, "")], SCHEMA)
+    assert sorted(len(r.spans) for r in personal_spans(docs).collect()) == [0, 0, 1, 1]
+    assert [r.text for r in sanitised(docs).where("doc_id = 1").collect()] == ["<email>"] * 2
