@@ -278,7 +278,7 @@ def _joined(parts: DataFrame, model: bytes, kind: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id, part, text``: the texts that ``ids`` stand for, part by part.
+    """``doc_id, part, ids, text``: the encoded rows with the texts that ``ids`` stand for.
 
     The blank that the model puts before a text is taken off its first part. A character
     never falls into two parts, so each part decodes alone.
@@ -292,16 +292,21 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
                 ids = np.frombuffer(ids, "<i4").tolist()
                 # a full stop before later parts keeps their own leading blank
                 texts.append(library.decode(ids) if not part else library.decode(opening + ids)[1:])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             names=["doc_id", "part", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                             names=["doc_id", "part", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return (encoded.select("doc_id", "part", "ids")
-            .mapInArrow(read, f"doc_id {kind}, part int, text string"))
+            .mapInArrow(read, f"doc_id {kind}, part int, ids binary, text string"))
 
 
 def piece_report(spark, source_dir: str) -> DataFrame:
-    """The piece ids of all ``documents``, in parts of at most 65,536 characters."""
+    """The piece ids of all ``documents``, in parts of at most 65,536 characters, and what they decode to.
+
+    ``n_chars`` and ``text_sha256`` describe the decoded text of each part.
+    """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    found = encode(docs, read_vocabulary("piece_bpe_32k.model"))
-    return found.select("doc_id", "part", (F.octet_length("ids") / 4).cast("bigint").alias("n_pieces"), "ids")
+    model = read_vocabulary("piece_bpe_32k.model")
+    return decode(encode(docs, model), model).select(
+        "doc_id", "part", (F.octet_length("ids") / 4).cast("bigint").alias("n_pieces"), "ids",
+        F.length("text").cast("bigint").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from accrual.llm.languages import identify, language_report, train
+import math
+import random
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from accrual.llm.languages import PIECE, identify, language_report, log_likelihoods, ngram_buckets, train
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -21,3 +28,28 @@ def test_odd_texts_and_empty_training(spark):
     assert all(0 <= r.score <= 1 for r in rows)
     assert {r.lang_pred for r in identify(docs, *train(known.limit(0))).collect()} == {"und"}
     assert identify(docs.limit(0), *train(known)).count() == 0
+
+
+def test_scores_equal_a_plain_naive_bayes(spark):
+    rnd = random.Random(3)
+    word = lambda letters: "".join(rnd.choices(letters, k=rnd.randrange(1, 8)))
+    text = lambda letters: " ".join(word(letters) for _ in range(rnd.randrange(1, 12)))
+    known = [(lang, text(letters)) for lang, letters in (("aa", "abcdeé"), ("bb", "cdefgh")) for _ in range(30)]
+    known += [(f"x{i}", "q") for i in range(70)]
+    names, table = train(spark.createDataFrame(known, "lang string, text string"), buckets=256)
+    counts = {name: Counter() for name, _ in known}
+    for name, value in known:
+        counts[name].update(ngram_buckets(value, 256).tolist())
+    texts = [text("abcdefgh") for _ in range(50)]
+    plain = [[math.log(sum(lang == name for lang, _ in known) / len(known))
+              + sum(math.log((counts[name][b] + 0.5) / (counts[name].total() + 128)) for b in ngram_buckets(value, 256))
+              for name in names] for value in texts]
+    assert names == sorted(counts)
+    assert log_likelihoods(texts, table) == pytest.approx(np.array(plain))
+
+
+def test_long_texts_are_read_whole():
+    table = np.log(np.random.default_rng(1).dirichlet(np.ones(257), 3).T)
+    unit = "ab cde " * (PIECE // 7) + " " * (PIECE % 7)
+    once, thrice = log_likelihoods([unit, unit * 3], table) - table[-1]
+    assert thrice == pytest.approx(3 * once)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from accrual.llm.pieces import PieceEncoder, decode, edge_states, encode
+from accrual.llm.pieces import PieceEncoder, decode, edge_states, encode, piece_report
 from accrual.llm.vocabularies import read_vocabulary
 
 CONTENT = read_vocabulary("piece_bpe_32k.model")
@@ -46,3 +48,17 @@ def test_long_texts_round_trip_in_parts(spark):
     for r in sorted(decode(encoded, CONTENT).collect(), key=lambda r: (r.doc_id, r.part)):
         read[r.doc_id] = read.get(r.doc_id, "") + r.text
     assert read == {i: t or "" for i, t in enumerate(texts[:8])} | {0: "a b"}
+
+
+def test_report_decodes_to_what_the_library_decodes(spark, scratch):
+    texts = [None, "", "  two  blanks ", "läßt uns 😀 gehen\n", "a b", "a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: (r.n_pieces, r.n_chars, r.text_sha256) for r in piece_report(spark, scratch).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        ids = TOOL.model.encode(text or "")
+        read = TOOL.model.decode(ids)
+        expected[i] = (len(ids), len(read), hashlib.sha256(read.encode()).hexdigest())
+    assert rows == expected
+    assert decode(encode(docs.limit(0), CONTENT), CONTENT).count() == 0
