@@ -1,9 +1,11 @@
 """Quality scores by positive-unlabelled learning.
 
 Only trusted good documents serve as examples; all other web text is unlabelled, a mixture
-of good and bad. Given the share of good text (the class prior), the risk of a classifier
-on the bad part follows from the unlabelled and the good examples. That estimate must not
-fall below zero: where it does, a step of training moves against it instead.
+of good and bad. The share of good text (the class prior) is estimated from the two: among
+texts that look best, nearly all are good, so their share of all text over their share of the
+trusted text tells it. Given the prior, the risk of a classifier on the bad part follows from
+the unlabelled and the good examples. That estimate must not fall below zero: where it does, a
+step of training moves against it instead.
 
 A text is seen through a few numbers about its shape: shares of capitals, digits, blanks,
 line ends and of each ASCII symbol, and how much its words repeat.
@@ -70,6 +72,22 @@ def learn(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 6
     return centre, scale, weights
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good rows among ``unlabelled``, without any known bad row.
+
+    A model learned from every other row scores the rest. Above any score, the share of unlabelled
+    rows is at least the prior times that of good rows, and about equal where hardly any bad row
+    scores as high. The score is taken where the ratio of both, plus what chance may add to it
+    (with confidence 0.9), is least.
+    """
+    model = learn(good[::2], unlabelled[::2], 0.5)
+    good, unlabelled = (np.sort(_score(x[1::2] if len(x) > 1 else x, model)) for x in (good, unlabelled))
+    above_good, above_all = (1 - np.searchsorted(x, good) / len(x) for x in (good, unlabelled))
+    chance = sum(np.sqrt(np.log(4 / 0.1) / (2 * len(x))) for x in (good, unlabelled))
+    best = np.argmin((above_all + chance) / above_good)
+    return float(np.clip(above_all[best] / above_good[best], 0.01, 1))
+
+
 def standard(x: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.hstack([np.clip((x - centre) / scale, -6, 6), np.ones((len(x), 1))])
 
@@ -81,8 +99,7 @@ def logistic(x: np.ndarray) -> np.ndarray:
 def _model(seen: DataFrame, labels: DataFrame, usable: Column, most_examples: int
            ) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """What :func:`learn` finds from the ``shapes`` in ``seen``; None without any good example."""
-    known = labels.where(usable & F.col("quality").isNotNull()).select("doc_id", "quality")
-    prior = known.agg(F.avg("quality")).first()[0]
+    trusted = labels.where(usable & (F.col("quality") == 1)).select("doc_id").distinct()
 
     def examples(rows: DataFrame) -> np.ndarray:
         # a share of the rows by hash first, so that tasks send little more than what is used
@@ -91,8 +108,11 @@ def _model(seen: DataFrame, labels: DataFrame, usable: Column, most_examples: in
         picked = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples).select("shape")
         return np.array([r[0] for r in picked.collect()], float)
 
-    good = examples(seen.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi"))
-    return learn(good, examples(seen.where(usable)), float(prior)) if len(good) else None
+    good = examples(seen.join(trusted, "doc_id", "left_semi"))
+    if not len(good):
+        return None
+    unlabelled = examples(seen.where(usable))
+    return learn(good, unlabelled, class_prior(good, unlabelled))
 
 
 def _score(x: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
@@ -105,10 +125,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, most_exam
     """``doc_id, score`` from 0 to 1 for every row of ``docs``; higher is likelier good.
 
     ``usable`` tells by ``doc_id`` which rows may teach. Among them, ``labels.quality`` 1
-    marks the trusted good documents and its mean estimates the class prior. At most
+    marks the trusted good documents; other labels are not used. At most
     ``most_examples`` good and as many unlabelled documents are learned from, chosen by a
     hash of ``doc_id``; every document is scored. Without any good example all scores are
-    0.5. Rows that repeat a ``doc_id`` are scored each; a null text is scored as empty.
+    0.5. Rows that repeat a ``doc_id`` are scored each; a null text is scored as empty, and an
+    empty table gives an empty one.
     """
     seen = stored(shapes(docs), "quality")
     model = _model(seen, labels, usable, most_examples)

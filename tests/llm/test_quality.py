@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from accrual.llm.quality import fold, quality_report, quality_scores
+import numpy as np
+import pytest
+
+from accrual.llm.quality import class_prior, fold, quality_report, quality_scores
+
+
+@pytest.mark.parametrize("prior", [0.2, 0.5, 0.8, 0.95])
+def test_prior_is_found_without_bad_examples(prior):
+    rnd = np.random.default_rng(4)
+    good = lambda n: rnd.normal(1.5, 1, (n, 5))
+    n = int(8000 * prior)
+    unlabelled = rnd.permutation(np.vstack([good(n), rnd.normal(-1.5, 1, (8000 - n, 5))]))
+    assert class_prior(good(3000), unlabelled) == pytest.approx(prior, abs=0.05)
 
 
 def test_held_out_accuracy(spark, data_dir):
