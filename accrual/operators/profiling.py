@@ -25,10 +25,11 @@ from accrual.operators.enrich import subscription_use_case
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
     """Rows per value of ``key`` (NULL a group), most frequent first.
 
-    A key column is a primary key exactly when every count is 1.
+    A key column is a primary key exactly when every count is 1. Equal counts are ordered by
+    key: most keys have the same count, and rows that sort alike would all go to one task.
     """
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.col("count").desc()))
+            .orderBy(F.col("count").desc(), key))
 
 
 def invoice_key_frequency(invoices: DataFrame) -> DataFrame:
@@ -78,14 +79,14 @@ def products_per_subscription(invoices: DataFrame) -> DataFrame:
     """Distinct non-NULL products per subscription, highest first."""
     return (invoices.groupBy("subscription_id")
             .agg(F.count_distinct("product_id").alias("products"))
-            .orderBy(F.col("products").desc()))
+            .orderBy(F.col("products").desc(), "subscription_id"))
 
 
 def customers_per_subscription(invoices: DataFrame) -> DataFrame:
     """Distinct non-NULL paying accounts per subscription, highest first."""
     return (invoices.groupBy("subscription_id")
             .agg(F.count_distinct("customer_id").alias("custs"))
-            .orderBy(F.col("custs").desc()))
+            .orderBy(F.col("custs").desc(), "subscription_id"))
 
 
 def customer_portfolio(invoices: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ import io
 import os
 
 from accrual.operators.marts import build_mart
-from accrual.operators.profiling import product_price_range
+from accrual.operators.profiling import customers_per_subscription, invoice_key_frequency, product_price_range, products_per_subscription
 from accrual.sources.readers import load_sources
+from tests.fixtures import frames, invoice
 
 
 def _plan(df) -> str:
@@ -33,3 +34,11 @@ def test_filter_pushed_into_scan(spark, data_dir):
     src = load_sources(spark, os.path.join(data_dir, "sf0.01"))
     plan = _plan(product_price_range(src["invoices"]))
     assert "PushedFilters: [IsNotNull(amount_usd), GreaterThan(amount_usd,0.00)]" in plan
+
+
+def test_rows_of_equal_counts_are_ordered_by_key(spark):
+    rows = [invoice(f"i{n % 150:03}", "c", f"s{n % 90:02}", f"p{n % 2}", None, None, None, "1.00") for n in range(200)]
+    invoices = frames(spark, invoices=rows)["invoices"]
+    for report in (invoice_key_frequency, products_per_subscription, customers_per_subscription):
+        got = [tuple(r) for r in report(invoices).collect()]
+        assert len(got) >= 90 and got == sorted(got, key=lambda r: (-r[1], r[0]))
