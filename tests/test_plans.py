@@ -8,6 +8,7 @@ import io
 import os
 
 from accrual.operators.marts import build_mart
+from accrual.operators.models import invoice_amount_anomalies
 from accrual.operators.profiling import customers_per_subscription, invoice_key_frequency, product_price_range, products_per_subscription
 from accrual.sources.readers import load_sources
 from tests.fixtures import frames, invoice
@@ -42,3 +43,14 @@ def test_rows_of_equal_counts_are_ordered_by_key(spark):
     for report in (invoice_key_frequency, products_per_subscription, customers_per_subscription):
         got = [tuple(r) for r in report(invoices).collect()]
         assert len(got) >= 90 and got == sorted(got, key=lambda r: (-r[1], r[0]))
+
+
+def test_amounts_are_not_shuffled_by_product(spark):
+    src = frames(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(invoice_amount_anomalies(src["invoices"], src["products"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
