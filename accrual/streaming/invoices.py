@@ -174,7 +174,7 @@ def _apply_monthly(changes: DataFrame, batch_id: int, root: str) -> None:
     else:
         merged = delta.select("month", F.col("d_exact").cast("decimal(38,11)").alias("exact"),
                               F.col("d_slices").cast("long").alias("slices"))
-    write_table(merged.where(F.col("slices") > 0).coalesce(1), root, MONTHLY_TABLE,
+    write_table(merged.where(F.col("slices") > 0).repartition(1), root, MONTHLY_TABLE,
                 tag=str(batch_id))
 
 
@@ -202,7 +202,7 @@ def _apply_daily(changes: DataFrame, batch_id: int, root: str) -> None:
         merged = delta.select("invoice_date", F.col("d_docs").cast("long").alias("documents"),
                               F.col("d_billed").cast("decimal(38,2)").alias("billed_usd"),
                               F.col("d_credits").cast("long").alias("credit_notes"))
-    write_table(merged.where(F.col("documents") > 0).coalesce(1), root, DAILY_TABLE,
+    write_table(merged.where(F.col("documents") > 0).repartition(1), root, DAILY_TABLE,
                 tag=str(batch_id))
 
 

@@ -11,6 +11,7 @@ from accrual.operators.marts import build_mart
 from accrual.operators.models import invoice_amount_anomalies
 from accrual.operators.profiling import customers_per_subscription, invoice_key_frequency, product_price_range, products_per_subscription
 from accrual.sources.readers import load_sources
+from accrual.streaming import invoices as stream
 from tests.fixtures import frames, invoice
 
 
@@ -54,3 +55,12 @@ def test_amounts_are_not_shuffled_by_product(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stream_totals_are_summed_before_they_meet_in_one_task(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(stream, "write_table", lambda df, *_, **__: written.append(_plan(df)))
+    changes = frames(spark)["invoices"].selectExpr("1 AS sign", "*")
+    stream._apply_daily(changes, 0, scratch)
+    stream._apply_monthly(changes, 0, scratch)
+    assert len(written) == 2 and not any("Coalesce" in plan for plan in written)
