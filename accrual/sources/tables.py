@@ -124,3 +124,20 @@ def read_table(spark: SparkSession, root: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(commit["path"])
+
+
+def read_tagged(spark: SparkSession, root: str, name: str, schema: T.StructType | str,
+                before: int | None = None) -> DataFrame | None:
+    """The rows written under all tags of a table that numbered deliveries add to, or None.
+
+    A delivery written twice counts once, as last written. With ``before``, only deliveries of
+    a lower number are read.
+    """
+    commits = _commits(spark, root, name)
+    if commits is None:
+        return None
+    number = F.col("tag").cast("long")
+    newest = (commits.where(number < before) if before is not None else commits).groupBy("tag").agg(
+        F.max_by("path", "version").alias("path"))
+    paths = [row.path for row in newest.collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else None

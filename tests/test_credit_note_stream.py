@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from accrual.sources.schemas import INVOICES
-from accrual.streaming.credit_notes import link_credit_notes, match_table
+from accrual.streaming.credit_notes import _link, link_credit_notes, match_table
 from accrual.streaming.invoices import invoice_stream
 from tests.fixtures import invoice
 
@@ -43,3 +43,21 @@ def test_matches_do_not_depend_on_deliveries(spark, scratch):
             link_credit_notes(invoice_stream(spark, feed), root, f"{root}/checkpoint").awaitTermination()
         got = [tuple(r) for r in match_table(spark, root).collect()]
         assert len(got) == len(set(got)) and set(got) == wanted
+
+
+def test_documents_wait_in_files_and_a_repeated_delivery_counts_once(spark, scratch):
+    def delivery(number, amount, loaded):
+        row = invoice(f"i{number}", "c", "s", "p", None, "2021-01-01", "2021-01-31", amount, loaded)
+        _link(spark.createDataFrame([row], INVOICES), number, scratch)
+
+    delivery(0, "5.00", dt.datetime(2021, 1, 1))
+    delivery(1, "-5.00", dt.datetime(2022, 1, 1))
+    delivery(1, "-5.00", dt.datetime(2022, 1, 1))
+    delivery(2, "-1.00", dt.datetime(2023, 6, 1))  # too late for the invoice
+    assert [tuple(r) for r in match_table(spark, scratch).collect()] == [("i1", "i0", dt.datetime(2022, 1, 1))]
+
+    feed, checkpoint = f"{scratch}/feed", f"{scratch}/checkpoint"
+    spark.createDataFrame([invoice("i", "c", "s", "p", None, "2021-01-01", "2021-01-31", "5.00")], INVOICES).write.parquet(feed)
+    query = link_credit_notes(invoice_stream(spark, feed), f"{scratch}/linked", checkpoint)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
