@@ -9,6 +9,7 @@ from itertools import combinations, product
 
 import pytest
 
+from accrual.operators import dependencies
 from accrual.operators.dependencies import column_dependencies
 from accrual.operators.patterns import EVENTS, event_histories, paths_to_cancellation, products_held_together
 from accrual.operators.prices import best_levels, price_change_points
@@ -49,6 +50,19 @@ def test_dependencies_equal_a_full_search(spark):
         assert {tuple(r)[1:] for r in got if r.source_table == name} == {("", "x", 0), ("", "y", 0)}
 
 
+def test_dependencies_need_few_full_counts_and_no_right_guess(spark, monkeypatch):
+    draw = random.Random(8)
+    rows = [(i, i % 100, i % 10, draw.randrange(3), draw.randrange(40), i % 100 % 7) for i in range(400)]
+    table = spark.createDataFrame(rows, "id int, a int, b int, c int, d int, e int")
+    for name, value in (("SAMPLE_ROWS", 40), ("TASK_ROWS", 20)):
+        monkeypatch.setattr(dependencies, name, value)
+    counted = []
+    count = dependencies.dealt_exceptions
+    monkeypatch.setattr(dependencies, "dealt_exceptions", lambda *given: counted.extend(given[3]) or count(*given))
+    assert {tuple(r)[1:] for r in column_dependencies({"t": table}).collect()} == _minimal(rows, table.columns, 0.01)
+    assert 0 < len(counted) < 6 * 2 ** 5 / 2
+
+
 def test_best_levels_equal_a_full_search():
     draw = random.Random(5)
     for _ in range(60):
