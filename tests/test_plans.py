@@ -7,7 +7,7 @@ import contextlib
 import io
 import os
 
-from accrual.operators.marts import build_mart
+from accrual.operators.marts import build_mart, mrr_by_billing_method_month, mrr_by_subscription_type_month
 from accrual.operators.models import invoice_amount_anomalies
 from accrual.operators.profiling import customers_per_subscription, invoice_key_frequency, product_price_range, products_per_subscription
 from accrual.sources.readers import load_sources
@@ -64,3 +64,11 @@ def test_stream_totals_are_summed_before_they_meet_in_one_task(spark, scratch, m
     stream._apply_daily(changes, 0, scratch)
     stream._apply_monthly(changes, 0, scratch)
     assert len(written) == 2 and not any("Coalesce" in plan for plan in written)
+
+
+def test_monthly_slices_are_not_shuffled_by_subscription_or_account(spark):
+    src = frames(spark)
+    for result, key in ((mrr_by_subscription_type_month(src["invoices"], src["subscriptions"]), "subscription_id#"),
+                        (mrr_by_billing_method_month(src["invoices"], src["subscriptions"]), "subscription_id#")):
+        moved = [line for line in _plan(result).splitlines() if "hashpartitioning" in line and key in line]
+        assert moved and not any("month#" in line for line in moved)
