@@ -79,7 +79,9 @@ def product_baskets(current: DataFrame) -> DataFrame:
     """``baskets, accounts``: how many accounts have the same set of monthly product sets."""
     held = current.where((F.col("amount_usd") > 0) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
                          & usable_period(START, END))
-    months = held.select("customer_id", "product_id", F.explode(months_between_inclusive(START, END)).alias("month"))
+    # an account's invoices meet in one task before they are spread over months: fewer rows move
+    months = (held.select("customer_id", "product_id", START, END).repartition("customer_id")
+              .select("customer_id", "product_id", F.explode(months_between_inclusive(START, END)).alias("month")))
     return (months.groupBy("customer_id", "month").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
             .groupBy("customer_id").agg(F.array_sort(F.collect_set("products")).alias("baskets"))
             .groupBy("baskets").agg(F.count("*").alias("accounts")))

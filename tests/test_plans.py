@@ -9,6 +9,7 @@ import os
 
 from accrual.operators.marts import build_mart, mrr_by_billing_method_month, mrr_by_subscription_type_month
 from accrual.operators.models import invoice_amount_anomalies
+from accrual.operators.patterns import product_baskets
 from accrual.operators.profiling import customers_per_subscription, invoice_key_frequency, product_price_range, products_per_subscription
 from accrual.sources.readers import load_sources
 from accrual.streaming import invoices as stream
@@ -69,6 +70,7 @@ def test_stream_totals_are_summed_before_they_meet_in_one_task(spark, scratch, m
 def test_monthly_slices_are_not_shuffled_by_subscription_or_account(spark):
     src = frames(spark)
     for result, key in ((mrr_by_subscription_type_month(src["invoices"], src["subscriptions"]), "subscription_id#"),
-                        (mrr_by_billing_method_month(src["invoices"], src["subscriptions"]), "subscription_id#")):
+                        (mrr_by_billing_method_month(src["invoices"], src["subscriptions"]), "subscription_id#"),
+                        (product_baskets(src["invoices"]), "customer_id#")):
         moved = [line for line in _plan(result).splitlines() if "hashpartitioning" in line and key in line]
         assert moved and not any("month#" in line for line in moved)
