@@ -5,10 +5,11 @@ all 32 of them into one result table; :func:`staging_tests` and
 :func:`mart_tests` split them the way a build runs them (sources first, the
 mart after it is written).
 
-Scale notes: key checks over invoices reduce the rows to one per distinct key
+Scale notes: foreign-key checks over invoices reduce the rows to one per distinct key
 with a map-side combined count before any shuffle or join, so a large account
 neither skews the join nor inflates the shuffle; repeated violating rows are
-re-expanded from the counts only at the end.
+re-expanded from the counts only at the end. Uniqueness checks expect a value of its own
+on nearly every row, so they deal the rows out to tasks of bounded size before counting.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accrual.operators.spreading import spread, task_count
 from accrual.session import stored
 
 #: Primary key of each staged model.
@@ -88,7 +90,8 @@ def check_unique(df: DataFrame, column: str | list[str], model: str) -> DataFram
     joined with ``", "``.
     """
     columns = [column] if isinstance(column, str) else column
-    return (df.dropna(subset=columns).groupBy(*columns)
+    keys = df.select(*columns).dropna(subset=columns)
+    return (spread(keys, *columns, tasks=task_count(df)).groupBy(*columns)
             .agg(F.count(F.lit(1)).alias("n_records"))
             .where(F.col("n_records") > 1)
             .select(F.lit(model).alias("model"), F.lit(", ".join(columns)).alias("column_name"),
@@ -261,15 +264,6 @@ def _row_checks(staged: dict[str, DataFrame]) -> list[DataFrame]:
     return out
 
 
-def _invoice_id_checks(invoices: DataFrame) -> DataFrame:
-    """Repeated and missing values of ``invoice_id``, from one count per value."""
-    missing, n = F.col("invoice_id").isNull(), F.col("n")
-    row = invoices.groupBy("invoice_id").agg(F.count("*").alias("n")).agg(
-        F.count_if(~missing & (n > 1)).alias("unique__stg_invoices__invoice_id"),
-        F.sum(F.when(missing, n)).alias("not_null__stg_invoices__invoice_id"))
-    return _failures(row, row.columns)
-
-
 def _invoice_groups(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All other checks on single invoices, and the rows ``_n`` per combination of foreign keys.
 
@@ -278,7 +272,7 @@ def _invoice_groups(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     issued = F.col("invoice_date")
     failing = {f"not_null__stg_invoices__{c}": F.col(c).isNull()
-               for model, c in NOT_NULL_STAGED if model == "stg_invoices" and c != "invoice_id"}
+               for model, c in NOT_NULL_STAGED if model == "stg_invoices"}
     failing["assert_invoice_date_within_billing_period"] = (
         (issued < F.col("billing_start_date")) | (issued > F.col("billing_end_date")))
     keys = [column for child, column, _, _ in RELATIONSHIPS if child == "stg_invoices"]
@@ -317,14 +311,13 @@ def staging_tests(staged: dict[str, DataFrame]) -> DataFrame:
     invoices = staged["stg_invoices"]
     spark = invoices.sparkSession
     of_invoices, invoice_keys = _invoice_groups(invoices)
-    others = [check_unique(staged[m], c, m) for m, c in UNIQUE_KEYS if m != "stg_invoices"]
-    unique = (_union(others).groupBy("model", "column_name")
+    unique = (check_unique_keys(staged).groupBy("model", "column_name")
               .agg(F.count(F.lit(1)).cast("long").alias("failures"))
               .select(_name("unique").alias("test_name"), "failures"))
     accepted = (check_accepted_values(staged).groupBy("model", "column_name")
                 .agg(F.count(F.lit(1)).cast("long").alias("failures"))
                 .select(_name("accepted_values").alias("test_name"), "failures"))
-    results = [unique, accepted, _invoice_id_checks(invoices), of_invoices, *_row_checks(staged),
+    results = [unique, accepted, of_invoices, *_row_checks(staged),
                *_relationship_checks(staged, invoice_keys)]
     return _evaluate(_definitions(spark, staging_test_names()), results)
 
