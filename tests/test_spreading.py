@@ -18,3 +18,12 @@ def test_unique_keys_are_counted_in_small_tasks(spark, small_tasks):
     found = checks.check_unique(rows, "key", "m")
     assert [tuple(r) for r in found.collect()] == [("m", "key", "0", 2)]
     assert found.rdd.getNumPartitions() == 101
+
+
+def test_slices_are_counted_in_small_tasks(spark, small_tasks):
+    key = F.col("id") % 999
+    slices = spark.range(1000).select(F.date_from_unix_date(key.cast("int")).alias("month"), key.cast("string").alias("invoice_id"))
+    mart = slices.select("month", F.lit("u").alias("use_case"), F.lit("c").alias("country")).limit(1)
+    found = checks.check_unique_combinations({"int_invoice_amortized": slices, "mart_mrr_by_use_case": mart})
+    assert [(r.invoice_id, r.n_records) for r in found.collect()] == [("0", 2)]
+    assert found.rdd.getNumPartitions() > 101
