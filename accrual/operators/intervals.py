@@ -26,6 +26,8 @@ from accrual.functions.dates import (
 )
 from accrual.functions.money import prorate, round_cents
 from accrual.operators.enrich import subscription_use_case
+from accrual.operators.spreading import spread, task_count
+from accrual.session import stored
 
 START, END = "billing_start_date", "billing_end_date"
 
@@ -166,15 +168,19 @@ def credit_note_matching(current: DataFrame) -> DataFrame:
     on or after it; the latest start wins, ties to the greatest invoice id. Both sides are
     reduced to one row per subscription and period first, so the pairs compared are bounded
     by the calendar and not by the invoices a subscription has. Credit notes without such
-    an invoice keep NULL originals.
+    an invoice keep NULL originals. The current versions are stored, as three steps read them.
     """
     period = ["subscription_id", START, END]
+    current = stored(current.select("invoice_id", "amount_usd", *period).where("amount_usd != 0"), "credit-notes")
+    tasks = task_count(current)
     dated = current.dropna(subset=period)
     credits = current.where(F.col("amount_usd") < 0).select(
         F.col("invoice_id").alias("credit_invoice_id"), F.col("amount_usd").alias("credit_amount"), *period)
-    originals = (dated.where(F.col("amount_usd") > 0).groupBy(*period)
-                 .agg(F.max(F.struct("invoice_id", "amount_usd")).alias("invoice")).alias("o"))
-    wanted = dated.where(F.col("amount_usd") < 0).select(*period).distinct().alias("c")
+    originals = spread(spread(dated.where(F.col("amount_usd") > 0), *period, tasks=tasks).groupBy(*period)
+                       .agg(F.max(F.struct("invoice_id", "amount_usd")).alias("invoice")),
+                       "subscription_id", tasks=tasks).alias("o")
+    wanted = spread(dated.where(F.col("amount_usd") < 0).select(*period).distinct(),
+                    "subscription_id", tasks=tasks).alias("c")
     inside = ((F.col("o.subscription_id") == F.col("c.subscription_id"))
               & (F.col(f"o.{START}") <= F.col(f"c.{START}")) & (F.col(f"c.{END}") <= F.col(f"o.{END}")))
     best = (wanted.join(originals, inside).groupBy(*(F.col(f"c.{name}") for name in period))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from accrual.operators import checks, marts, spreading
+from accrual.operators import checks, intervals, marts, spreading
 from tests.fixtures import frames, invoice
 
 
@@ -33,6 +33,7 @@ def test_slices_are_counted_in_small_tasks(spark, small_tasks):
 @pytest.mark.parametrize("report, keys", [
     (lambda f: marts.account_mrr_by_use_case_country(f["invoices"], f["subscriptions"], f["schools"], f["customers"]),
      "subscription_id"),
+    (lambda f: intervals.credit_note_matching(f["invoices"]), "subscription_id"),
 ])
 def test_invoices_are_dealt_out_by_their_number(spark, small_tasks, capsys, report, keys):
     rows = [invoice(f"n{i}", "c1", "s1", "pm", "2024-01-01", "2024-01-01", "2024-01-31", "1.00") for i in range(1000)]
