@@ -58,6 +58,53 @@ def test_slice_merge_equals_full_build(spark, scratch):
     assert merged.where("invoice_id = 'i2'").count() == 3
 
 
+def _merge(f, root, invoices):
+    return build.merge_slices(root, invoices, f["subscriptions"], f["schools"], f["customers"])
+
+
+def test_slice_merge_moves_no_stored_slices_for_few_corrections(spark, scratch, monkeypatch, capsys):
+    late = [invoice("i2", "c2", "s2", "pq", "2023-12-16", "2023-12-16", "2024-02-14", "600.00", LATE)]
+    f = frames(spark)
+    _merge(f, scratch, f["invoices"])
+
+    def recorded(df, *args, **options):
+        df.explain()
+        return write_table(df, *args, **options)
+
+    monkeypatch.setattr(build, "write_table", recorded)
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        _merge(f, scratch, frames(spark, invoices=late)["invoices"])
+    finally:
+        spark.conf.set(size, before)
+    anti = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line and "Join" in line]
+    assert any("BroadcastHashJoin" in line for line in anti) and not any("SortMergeJoin" in line for line in anti)
+
+
+@pytest.mark.parametrize("ids", [0, 1_000_000])
+def test_slice_merge_after_a_stop_between_both_tables(spark, scratch, monkeypatch, ids):
+    monkeypatch.setattr(build, "BROADCAST_IDS", ids)
+    f = frames(spark)
+    late = frames(spark, invoices=[
+        invoice("i2", "c2", "s2", "pq", "2023-12-16", "2023-12-16", "2024-02-14", "600.00", LATE),
+        invoice("i8", "c3", "s3", "pm", "2024-06-01", "2024-06-01", "2024-06-30", "10.00", LATE)])["invoices"]
+    _merge(f, scratch, f["invoices"])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(build, "commit_version", stop)
+        _merge(f, scratch, late)
+    again = _merge(f, scratch, late)
+    both = f["invoices"].unionByName(late)
+    full = invoice_amortized(current_versions(both), f["subscriptions"], f["schools"], f["customers"], distinct_customers=True)
+    assert _sorted(again) == _sorted(full)
+    assert _sorted(read_table(spark, scratch, build.INVOICES_TABLE, both.schema)) == _sorted(current_versions(both))
+
+
 def test_invoice_merge_is_idempotent(spark, scratch):
     f = frames(spark)
     first = _sorted(build.merge_invoices(scratch, f["invoices"]))
