@@ -38,18 +38,23 @@ def cent_slices(invoices: DataFrame) -> DataFrame:
     def whole(column: str) -> F.Column:
         return F.call_function("div", F.col(column), F.col("days"))
 
-    def share(month: F.Column) -> F.Column:
-        own = overlap_days(START, END, month)
+    def billed(month: F.Column) -> F.Column:
+        return F.struct(month.alias("month"), overlap_days(START, END, month).alias("days_in_month"))
+
+    def share(part: F.Column) -> F.Column:
+        own = part["days_in_month"]
         rest = (F.col("cents") % F.col("days")) * own
-        return F.struct((-(rest % F.col("days"))).alias("cut_off"), month.alias("month"), own.alias("days_in_month"),
+        return F.struct((-(rest % F.col("days"))).alias("cut_off"), part["month"].alias("month"), own.alias("days_in_month"),
                         (whole("cents") * own + F.call_function("div", rest, F.col("days"))).alias("cents"))
 
     shares = (invoices.withColumns({"days": days, "cents": cents})
-              .withColumn("shares", F.array_sort(F.transform(months_between_inclusive(START, END), share))))
-    # the fractions cut off add up to whole cents
+              .withColumn("shares", F.array_sort(F.transform(
+                  F.transform(months_between_inclusive(START, END), billed), share))))
+    # the fractions cut off add up to whole cents; no invoice is without months, and an outer explode
+    # spares Spark the filter on them, which would work out all shares once more
     cut_off = F.aggregate("shares", F.lit(0).cast("long"), lambda total, s: total - s["cut_off"])
     placed = (shares.withColumn("cut_off", cut_off).withColumn("left_over", whole("cut_off"))
-              .select("invoice_id", *GROUP, "amount_usd", "left_over", F.posexplode("shares").alias("place", "share")))
+              .select("invoice_id", *GROUP, "amount_usd", "left_over", F.posexplode_outer("shares").alias("place", "share")))
     cents = F.col("share.cents") + F.when(F.col("place") < F.col("left_over"), 1).otherwise(0)
     usd = (cents.cast("decimal(18,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY)
     return placed.select("invoice_id", F.col("share.month").alias("month"), "country", "use_case",

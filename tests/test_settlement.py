@@ -86,3 +86,11 @@ def test_cent_slices_have_one_row_per_month(spark, columns):
     f = frames(spark)
     slices = cent_slices(spread_invoices(f["invoices"], f["subscriptions"], f["schools"], f["customers"]))
     assert slices.count() == slices.select(*columns).distinct().count() > 6
+
+
+def test_cent_shares_are_worked_out_once_per_invoice(spark, capsys):
+    f = frames(spark)
+    spread = spread_invoices(f["invoices"], f["subscriptions"], f["schools"], f["customers"])
+    cent_slices(spread).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("transform(") and not [line for line in plan.splitlines() if "Filter" in line and "transform(" in line]
